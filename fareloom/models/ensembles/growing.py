@@ -1,0 +1,145 @@
+"""The search for squared-error splits among the rows that one task holds."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from fareloom.models.encoding import Layout
+from fareloom.models.ensembles.trees import NODE, Trees
+
+# A gain below this, per unit of weight, is rounding error.
+_LEAST_GAIN = 1e-18
+
+
+class SplitRules(NamedTuple):
+    """When a node is split, and among how many randomly drawn features (None for all)."""
+
+    max_depth: int
+    max_features: int | None = None
+    min_leaf_rows: int = 1
+    min_split_rows: int = 2
+
+
+class Draws(NamedTuple):
+    """Rows as drawn into tree nodes, as parallel arrays. A draw stands for `size` training rows."""
+
+    node: np.ndarray
+    row: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def of_all(cls, target: np.ndarray, weight: np.ndarray | None = None) -> Draws:
+        """Every row once, in one tree."""
+        rows, ones = np.arange(len(target)), np.ones(len(target))
+        return cls(np.zeros_like(rows), rows, target, ones if weight is None else weight, ones)
+
+    def where(self, mask: np.ndarray) -> Draws:
+        kept = np.flatnonzero(mask)
+        return self if len(kept) == len(mask) else Draws(*(values[kept] for values in self))
+
+
+class Grower:
+    """Grows trees on a feature matrix, all nodes of a level at once.
+
+    Each distinct value of a column is a slot: a place where a numeric column can be cut, or the
+    level that an indicator stands for.
+    """
+
+    def __init__(self, features: np.ndarray, layout: Layout, rng: np.random.Generator) -> None:
+        self.features, self.layout, self.rng = features, layout, rng
+        values, ranks = zip(*(np.unique(column, return_inverse=True) for column in features.T))
+        counts = list(map(len, values))
+        self.row_slots = np.column_stack(ranks) + np.cumsum(counts) - counts
+        self.slot_value = np.concatenate(values)
+        self.slot_column = np.repeat(np.arange(len(counts)), counts)
+
+        offsets = np.array([0] * len(layout.numeric) + list(layout.offsets))[self.slot_column]
+        indicator = np.where(self.slot_value > 0, self.slot_value + offsets, -1)
+        is_numeric = self.slot_column < len(layout.numeric)
+        self.slot_feature = np.where(is_numeric, self.slot_column, indicator).astype(np.intp)
+
+    def grow(self, draws: Draws, rules: SplitRules) -> Trees:
+        """One tree for each node number in the draws, which must run from 0 without gaps."""
+        levels, first_node = [], 0
+        while len(draws.row):
+            weight = np.bincount(draws.node, draws.weight)
+            level = np.zeros(len(weight), NODE)
+            level["depth"], level["feature"], level["low"] = len(levels), -1, np.inf
+            level["child"] = first_node + np.arange(len(level))
+            level["size"], level["weight"] = np.bincount(draws.node, draws.size), weight
+            level["value"] = np.bincount(draws.node, draws.weight * draws.target) / weight
+            if len(levels) < rules.max_depth:
+                self._choose_splits(level, draws, rules)
+            levels.append(level)
+            first_node += len(level)
+
+            is_split = level["feature"] >= 0
+            left_child = 2 * (np.cumsum(is_split) - 1)
+            level["child"][is_split] = first_node + left_child[is_split]
+            draws = draws.where(is_split[draws.node])
+            value = self.features[draws.row, level["column"][draws.node]]
+            goes_right = (value > level["low"][draws.node]) & (value <= level["high"][draws.node])
+            draws = draws._replace(node=left_child[draws.node] + goes_right)
+        return Trees(np.concatenate([np.empty(0, NODE), *levels]))
+
+    def _choose_splits(self, level: np.ndarray, draws: Draws, rules: SplitRules) -> None:
+        """Offer each node a random set of features, and further ones only if none can split it."""
+        width = self.layout.width
+        # The features stand on a shuffled ring, and each node takes a run of it from its own start.
+        # Slots without a feature get a place off the ring.
+        place = np.append(self.rng.permutation(width), 2 * width)[self.slot_feature]
+        start = self.rng.integers(width, size=len(level))
+        ring = np.concatenate([np.arange(width), np.arange(width), np.full(width, -1)])
+
+        is_large = level["size"] >= rules.min_split_rows
+        tried, offered = 0, rules.max_features or width
+        while tried < width:
+            draws = draws.where((is_large & (level["feature"] < 0))[draws.node])
+            if not len(draws.row):
+                break
+            slots = self.row_slots[draws.row]
+            in_run = (ring >= tried) & (ring < offered)
+            cells = np.flatnonzero(in_run[place[slots] + start[draws.node, None]])
+            if cells.size:
+                self._take_best(level, draws, cells // slots.shape[1], slots.take(cells), rules)
+            tried, offered = offered, 2 * offered
+
+    def _take_best(
+        self, level: np.ndarray, draws: Draws, draw: np.ndarray, slot: np.ndarray, rules: SplitRules
+    ) -> None:
+        """Give each node the best valid split at any of the offered slots of its draws."""
+        slot_count = len(self.slot_value)
+        pairs, pair_of = np.unique(draws.node[draw] * slot_count + slot, return_inverse=True)
+        node, slot = np.divmod(pairs, slot_count)
+        feature = self.slot_feature[slot]
+        opens_run = np.append(True, (np.diff(node) != 0) | (np.diff(feature) != 0))
+        run = np.cumsum(opens_run) - 1
+
+        def up_to_slot(values: np.ndarray) -> np.ndarray:
+            at_slot = np.bincount(pair_of, values[draw])
+            running = np.cumsum(at_slot)
+            return running - (running - at_slot)[opens_run][run]
+
+        size, weight = up_to_slot(draws.size), up_to_slot(draws.weight)
+        excess = up_to_slot(draws.weight * (draws.target - level["value"][draws.node]))
+        smaller_side = np.minimum(size, np.bincount(draws.node, draws.size)[node] - size)
+        balance = weight * (level["weight"][node] - weight)
+        is_valid = (smaller_side >= rules.min_leaf_rows) & (balance > 0)
+        gain = np.divide(excess**2, balance, out=np.zeros(len(pairs)), where=is_valid)
+
+        best_gain = np.full(len(level), _LEAST_GAIN)
+        np.maximum.at(best_gain, node, gain)
+        best = np.flatnonzero(gain == best_gain[node])
+        best = best[np.unique(node[best], return_index=True)[1]]
+        node, slot = node[best], slot[best]
+
+        value, following = self.slot_value[slot], self.slot_value.take(slot + 1, mode="clip")
+        midway = np.minimum(value / 2 + following / 2, np.nextafter(following, value))
+        is_numeric = feature[best] < len(self.layout.numeric)
+        level["feature"][node], level["column"][node] = feature[best], self.slot_column[slot]
+        level["low"][node] = np.where(is_numeric, midway, value - 0.5)
+        level["high"][node] = np.where(is_numeric, np.inf, value)

@@ -1,0 +1,149 @@
+"""Training rows dealt at random into shards, over which boosting makes its passes.
+
+Boosting adds trees in waves. In one pass the shards take turns to propose the splits of a wave's
+trees; in the next, sums over all shards settle what those trees predict. A shard is a random share
+of bounded size, so no value of any feature can make a task larger than the others.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fareloom import limits
+from fareloom.models.base import NoTrainingRows
+from fareloom.models.encoding import Layout
+from fareloom.models.ensembles.trees import Trees, feature_matrix
+from fareloom.models.features import LABEL
+from fareloom.operators.lookup import measure
+
+# The number of shards depends on the rows alone, so that a seed gives one model on any cluster.
+_USUAL_SHARDS = 8
+_LEAST_SHARD_ROWS = 50
+_MERGE_FAN_IN = 8
+
+_SHARD_SCHEMA = "number bigint, features binary, label binary, score binary, proposal binary"
+_SUM_SCHEMA = "number bigint, positions binary, entries binary, maxima binary"
+
+
+class Shard(NamedTuple):
+    """One shard's rows. `score` is the learner's running state per row, and starts at 0."""
+
+    number: int
+    features: np.ndarray
+    label: np.ndarray
+    score: np.ndarray
+
+
+@dataclass(frozen=True)
+class Shards:
+    """A table with one row, in its own partition, per shard."""
+
+    table: DataFrame
+    count: int
+    turn: int = 0
+
+    @classmethod
+    def deal(cls, rows: DataFrame, layout: Layout) -> Shards:
+        row_count = rows.count()
+        if not row_count:
+            raise NoTrainingRows
+        needed = math.ceil(row_count / limits.SHARD_ROWS.of(rows.sparkSession))
+        count = max(needed, min(_USUAL_SHARDS, row_count // _LEAST_SHARD_ROWS))
+        columns = list(layout.columns)
+
+        def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("fare_id")
+            features, label = feature_matrix(shard.select(columns).columns), shard[LABEL].to_numpy()
+            return pa.table(_packed(Shard(key[0].as_py(), features, label, np.zeros(len(label)))))
+
+        # Dealt by id, each shard has a partition to itself; hashing would put several in one.
+        number = F.pmod(F.xxhash64("fare_id"), F.lit(count)).cast("int").alias("number")
+        dealt = rows.select(number, "fare_id", LABEL, *columns).repartitionById(count, "number")
+        return cls(dealt.groupBy("number").applyInArrow(pack, _SHARD_SCHEMA), count)
+
+    def propose(
+        self,
+        tree_count: int,
+        advance: Callable[[Shard], np.ndarray],
+        grow: Callable[[Shard, range], Sequence[Trees]],
+    ) -> tuple[Shards, list[Trees]]:
+        """Set every shard's score by `advance`, then have the next shards in turn `grow` trees.
+
+        `grow` gets the shard's turns and returns one tree for each. The advanced shards are
+        checkpointed, so a lost executor costs at most one pass over its own shards.
+        """
+        first_turn, shard_count = self.turn, self.count
+
+        def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _unpacked(batches):
+                shard = shard._replace(score=advance(shard))
+                own_turn = first_turn + (shard.number - first_turn) % shard_count
+                turns = range(own_turn, first_turn + tree_count, shard_count)
+                yield _packed(shard, Trees.join(grow(shard, turns)) if turns else None)
+
+        proposal = F.when(F.isnotnull("proposal"), F.struct("number", "proposal"))
+        stepped = measure(
+            self.table.mapInArrow(step, _SHARD_SCHEMA), proposals=F.collect_list(proposal)
+        )
+        proposals = sorted(stepped.statistics["proposals"])
+        trees = [tree for _, packed in proposals for tree in Trees.from_bytes(packed).each()]
+        return replace(self, table=stepped.table, turn=first_turn + tree_count), trees
+
+    def total(
+        self, size: int, summands: Callable[[Shard], np.ndarray], maxima_from: int | None = None
+    ) -> np.ndarray:
+        """The sum over all shards of a vector of `size` numbers; from `maxima_from` on, the maximum.
+
+        Vectors travel without their zeros and are merged in a tree, always in the order of the
+        shards, so that rounding is the same in every run.
+        """
+        summed = size if maxima_from is None else maxima_from
+
+        def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_part(shard.number, summands(shard), summed) for shard in _unpacked(batches))
+
+        def merge(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+            return pa.table(_part(key[0].as_py(), _merged(parts, summed), summed))
+
+        parts, part_count = self.table.mapInArrow(of_shards, _SUM_SCHEMA), self.count
+        while part_count > _MERGE_FAN_IN:
+            part_count = math.ceil(part_count / _MERGE_FAN_IN)
+            grouped = parts.withColumn("group", F.floor(F.col("number") / _MERGE_FAN_IN))
+            parts = grouped.groupBy("group").applyInArrow(merge, _SUM_SCHEMA)
+        return _merged(parts.toArrow(), summed)
+
+
+def _packed(shard: Shard, proposal: Trees | None = None) -> pa.RecordBatch:
+    arrays = {name: [getattr(shard, name).tobytes()] for name in ("features", "label", "score")}
+    nodes = pa.array([proposal and proposal.nodes.tobytes()], pa.binary())
+    return pa.record_batch({"number": [shard.number], **arrays, "proposal": nodes})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            label, score = np.frombuffer(row["label"]), np.frombuffer(row["score"])
+            features = np.frombuffer(row["features"], np.float32).reshape(len(label), -1)
+            yield Shard(row["number"], features, label, score)
+
+
+def _part(number: int, vector: np.ndarray, summed: int) -> pa.RecordBatch:
+    positions = np.flatnonzero(vector[:summed] != 0).astype(np.int32)
+    arrays = {"positions": positions, "entries": vector[positions], "maxima": vector[summed:]}
+    return pa.record_batch({"number": [number], **{k: [v.tobytes()] for k, v in arrays.items()}})
+
+
+def _merged(parts: pa.Table, summed: int) -> np.ndarray:
+    sums, maxima = np.zeros(summed), -np.inf
+    for part in sorted(parts.to_pylist(), key=lambda part: part["number"]):
+        np.add.at(sums, np.frombuffer(part["positions"], np.int32), np.frombuffer(part["entries"]))
+        maxima = np.maximum(maxima, np.frombuffer(part["maxima"]))
+    return np.concatenate([sums, maxima])

@@ -1,0 +1,185 @@
+"""Least squares and the lasso, solved from cross products.
+
+All that a linear fit needs to know about its rows is the sum of the products of every two columns.
+Spark adds those up per fold in one scan. Every fit of a cross-validation or a penalty search, and
+its error on any fold, then follows from these small matrices without another look at the rows.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fareloom import limits
+from fareloom.models.base import PREDICTED, NoTrainingRows
+from fareloom.models.encoding import Layout
+from fareloom.models.features import LABEL
+from fareloom.models.metrics import Score, mean_of
+from fareloom.models.solvers import lasso_coefficients, smallest_least_squares
+
+# The penalties among which the lasso chooses.
+ALPHAS = tuple(step / 100_000 for step in range(1, 10))
+
+# The fold of the rows that are in none: the test rows.
+HELD_OUT = -1
+
+# A column whose variance is below this share of its mean square is constant, but for rounding.
+_CONSTANT = 1e-12
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    layout: Layout
+    intercept: float
+    coefficients: np.ndarray
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        layout, coefficients = self.layout, self.coefficients.tolist()
+        terms = [F.col(name) * weight for name, weight in zip(layout.numeric, coefficients)]
+        for code, offset, count in zip(layout.codes, layout.offsets, layout.indicator_counts):
+            effects = json.dumps([0.0, *coefficients[offset + 1 : offset + 1 + count]])
+            terms.append(F.get(F.from_json(F.lit(effects), "array<double>"), code))
+        return rows.withColumn(PREDICTED, sum(terms, F.lit(self.intercept)))
+
+
+class _Moments(NamedTuple):
+    """The means and covariances of some rows' features, with the label in the last place."""
+
+    row_count: int
+    means: np.ndarray
+    covariance: np.ndarray
+
+
+class CrossProducts:
+    """Fits and scores linear models on any choice of folds, after one scan of the encoded rows."""
+
+    def __init__(self, rows: DataFrame, layout: Layout) -> None:
+        self.layout = layout
+        self._sums = _sum_cross_products(rows, layout)
+        self.folds = sorted(set(self._sums) - {HELD_OUT})
+
+    def least_squares(self, folds: Collection[int], without: Collection[str] = ()) -> LinearModel:
+        """Of the best fits the one with the smallest coefficients, so collinearity is no error.
+
+        `without` names numeric features to leave out.
+        """
+        moments = self._moments(folds)
+        for position in map(self.layout.numeric.index, without):
+            moments.covariance[position, :] = moments.covariance[:, position] = 0.0
+        covariance = moments.covariance
+        return self._model(moments, smallest_least_squares(covariance[:-1, :-1], covariance[:-1, -1]))
+
+    def lasso(self, folds: Collection[int], alphas: Sequence[float]) -> list[LinearModel]:
+        """Per alpha, the minimum of half the mean squared error plus alpha times the L1 norm."""
+        moments = self._moments(folds)
+        covariance = moments.covariance
+        path = lasso_coefficients(covariance[:-1, :-1], covariance[:-1, -1], alphas)
+        return [self._model(moments, coefficients) for coefficients in path]
+
+    def score(self, model: LinearModel, folds: Collection[int]) -> Score:
+        if not self._sums.keys() & set(folds):
+            return Score()
+        row_count, means, covariance = self._moments(folds)
+        residual = np.append(-model.coefficients, 1.0)
+        mse = residual @ covariance @ residual + (residual @ means - model.intercept) ** 2
+        return Score(row_count, float(means[-1]), float(covariance[-1, -1]), max(float(mse), 0.0))
+
+    def _moments(self, folds: Collection[int]) -> _Moments:
+        chosen = [self._sums[fold] for fold in folds if fold in self._sums]
+        if not chosen:
+            raise NoTrainingRows
+        sums = sum(chosen)
+        row_count = sums[0, 0]
+        means, mean_products = sums[0, 1:] / row_count, sums[1:, 1:] / row_count
+        covariance = mean_products - np.outer(means, means)
+        varies = np.diag(covariance) > _CONSTANT * np.diag(mean_products)
+        return _Moments(int(row_count), means, covariance * np.outer(varies, varies))
+
+    def _model(self, moments: _Moments, coefficients: np.ndarray) -> LinearModel:
+        intercept = moments.means[-1] - moments.means[:-1] @ coefficients
+        return LinearModel(self.layout, float(intercept), coefficients)
+
+
+def linear_problem(rows: DataFrame, layout: Layout) -> CrossProducts:
+    """Prepare encoded rows with a `fold` column for linear fits."""
+    if layout.width > limits.CROSS_PRODUCT_FEATURES.of(rows.sparkSession):
+        raise ValueError(f"{layout.width} features are over {limits.CROSS_PRODUCT_FEATURES.key}.")
+    return CrossProducts(rows, layout)
+
+
+class AlphaSearch(NamedTuple):
+    """Each penalty's cross-validated R², the best penalty, and its fit on all training rows."""
+
+    mean_r2: list[float | None]
+    best_alpha: float
+    model: LinearModel
+
+
+def search_alpha(problem: CrossProducts, alphas: Sequence[float] = ALPHAS) -> AlphaSearch:
+    """Choose the lasso penalty with the greatest mean R² over the folds; ties go to the smaller."""
+    by_fold = [
+        [problem.score(model, [fold]).r2 for model in problem.lasso(others, alphas)]
+        for fold in problem.folds
+        if (others := set(problem.folds) - {fold})
+    ]
+    mean_r2 = [mean_of(scores[index] for scores in by_fold) for index in range(len(alphas))]
+    scored = [(-r2, alpha) for r2, alpha in zip(mean_r2, alphas) if r2 is not None]
+    best_alpha = min(scored)[1] if scored else min(alphas)
+    return AlphaSearch(mean_r2, best_alpha, *problem.lasso(problem.folds, [best_alpha]))
+
+
+@dataclass(frozen=True)
+class LeastSquares:
+    def fit(self, rows: DataFrame, layout: Layout) -> LinearModel:
+        return linear_problem(rows.withColumn("fold", F.lit(0)), layout).least_squares([0])
+
+
+@dataclass(frozen=True)
+class Lasso:
+    """The lasso with the best of `alphas`, chosen by cross-validation over the rows' `fold`."""
+
+    alphas: tuple[float, ...] = ALPHAS
+
+    def fit(self, rows: DataFrame, layout: Layout) -> LinearModel:
+        return search_alpha(linear_problem(rows, layout), self.alphas).model
+
+
+def _sum_cross_products(rows: DataFrame, layout: Layout) -> dict[int, np.ndarray]:
+    """Per fold, the summed products of every two of: the constant 1, the features, the label.
+
+    Rows with the same categories set the same indicators, so they are added up first; only those
+    sums are then spread over the matrix.
+    """
+    dense = dict(enumerate([F.lit(1.0), *(F.col(name).cast("double") for name in layout.numeric)]))
+    dense[layout.width + 1] = F.col(LABEL)
+    sums = {pair: "sum_{}_{}".format(*pair) for pair in combinations_with_replacement(dense, 2)}
+    fold = F.coalesce("fold", F.lit(HELD_OUT)).alias("fold")
+    groups = rows.groupBy(fold, *layout.codes).agg(
+        *(F.sum(dense[i] * dense[j]).alias(name) for (i, j), name in sums.items())
+    )
+
+    indicators = [position + 1 for position in layout.indicator_positions()]
+    entries = [_entry(i, j, name) for (i, j), name in sums.items()]
+    entries += [_entry(i, j, sums[0, i]) for i in dense for j in indicators]
+    entries += [_entry(i, j, sums[0, 0]) for i, j in combinations_with_replacement(indicators, 2)]
+    cells = groups.select("fold", F.inline(F.array(*entries))).dropna(subset=["i", "j"])
+    totals = cells.groupBy("fold", "i", "j").sum("value").toArrow()
+
+    folds, i, j, values = map(np.asarray, totals.columns)
+    matrices = {}
+    for number in np.unique(folds):
+        own, matrix = folds == number, np.zeros((layout.width + 2, layout.width + 2))
+        matrix[i[own], j[own]] = matrix[j[own], i[own]] = values[own]
+        matrices[int(number)] = matrix
+    return matrices
+
+
+def _entry(i: Column | int, j: Column | int, value: str) -> Column:
+    return F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(value).alias("value"))
