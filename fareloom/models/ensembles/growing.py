@@ -11,6 +11,8 @@ from fareloom.models.ensembles.trees import NODE, Trees
 
 # A gain below this, per unit of weight, is rounding error.
 _LEAST_GAIN = 1e-18
+# Gains this close to the best are equal but for rounding; of those the first feature's is taken.
+_TIE = 1 - 1e-9
 
 
 class SplitRules(NamedTuple):
@@ -133,7 +135,7 @@ class Grower:
 
         best_gain = np.full(len(level), _LEAST_GAIN)
         np.maximum.at(best_gain, node, gain)
-        best = np.flatnonzero(gain == best_gain[node])
+        best = np.flatnonzero(gain >= best_gain[node] * _TIE)
         best = best[np.unique(node[best], return_index=True)[1]]
         node, slot = node[best], slot[best]
 

@@ -51,7 +51,7 @@ class Shards:
     turn: int = 0
 
     @classmethod
-    def deal(cls, rows: DataFrame, layout: Layout) -> Shards:
+    def deal(cls, rows: DataFrame, layout: Layout, seed: int) -> Shards:
         row_count = rows.count()
         if not row_count:
             raise NoTrainingRows
@@ -65,9 +65,10 @@ class Shards:
             return pa.table(_packed(Shard(key[0].as_py(), features, label, np.zeros(len(label)))))
 
         # Dealt by id, each shard has a partition to itself; hashing would put several in one.
-        number = F.pmod(F.xxhash64("fare_id"), F.lit(count)).cast("int").alias("number")
-        dealt = rows.select(number, "fare_id", LABEL, *columns).repartitionById(count, "number")
-        return cls(dealt.groupBy("number").applyInArrow(pack, _SHARD_SCHEMA), count)
+        number = F.pmod(F.xxhash64(F.lit(seed), "fare_id"), F.lit(count)).cast("int")
+        dealt = rows.select(number.alias("number"), "fare_id", LABEL, *columns)
+        by_shard = dealt.repartitionById(count, "number").groupBy("number")
+        return cls(by_shard.applyInArrow(pack, _SHARD_SCHEMA), count)
 
     def propose(
         self,

@@ -32,7 +32,9 @@ def merge_fares(stored: DataFrame, new_fares: DataFrame) -> DataFrame:
     """A stored table of `current_fares`, brought up to date with new fares in one shuffle."""
     load = _priced_itineraries(new_fares)
     both = stack([stored.select(*load.columns, F.lit(True).alias("is_stored")), load])
-    merged = latest_per_key(both, ITINERARY, _FARE_RECENCY, was_stored=F.max("is_stored"))
+    # A fare that is loaded again ties with its stored self, which then stays.
+    recency = [*_FARE_RECENCY, "is_stored"]
+    merged = latest_per_key(both, ITINERARY, recency, was_stored=F.max("is_stored"))
     change = _change(is_new=F.isnull("was_stored"), is_replaced=F.isnull("is_stored"))
     return merged.select(*load.columns, change)
 

@@ -29,7 +29,7 @@ CSV = FileFormat(
     write_options={**_DIALECT, "maxRecordsPerFile": "2000000"},
     # With its default null value Spark would read quoted empty text as null too. U+FFFF is
     # reserved by Unicode for markers like this one.
-    read_options={**_DIALECT, "multiLine": "true", "nullValue": "￿", "mode": "FAILFAST"},
+    read_options={**_DIALECT, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"},
 )
 
 # Field values that stand for a missing value.

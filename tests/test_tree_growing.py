@@ -1,0 +1,81 @@
+"""The split search against trying every split."""
+
+import numpy as np
+import pytest
+
+from fareloom.models.encoding import Layout
+from fareloom.models.ensembles.growing import Draws, Grower, SplitRules
+from fareloom.models.ensembles.trees import Trees
+
+LAYOUT = Layout(indicator_counts=(4, 0, 2), numeric=("a", "b"), codes=("c", "d", "e"))
+
+
+def sample(seed, count=200):
+    rng = np.random.default_rng(seed)
+    columns = [rng.normal(size=count), *(rng.integers(0, top, count) for top in (6, 5, 1, 3))]
+    features = np.column_stack(columns).astype(np.float32)
+    target = features[:, 0] * (features[:, 2] == 3) + (features[:, 4] == 1) + rng.normal(size=count)
+    return Grower(features, LAYOUT, rng), target, rng.uniform(0.1, 3, count)
+
+
+def written_out(features):
+    indicators = [features[:, 2] == code for code in range(1, 5)]
+    indicators += [features[:, 4] == code for code in range(1, 3)]
+    return np.column_stack([features[:, :2], *indicators])
+
+
+def squared_error(target, weight):
+    return (weight * (target - np.average(target, weights=weight)) ** 2).sum()
+
+
+def greedy_error(columns, target, weight, rules):
+    """The squared error that is left by always taking the best of all possible splits."""
+    sides = [column <= value for column in columns.T for value in np.unique(column)]
+    sides = [side for side in sides if min(side.sum(), (~side).sum()) >= rules.min_leaf_rows]
+    if not sides or not rules.max_depth or len(target) < rules.min_split_rows:
+        return squared_error(target, weight)
+    best = min(sides, key=lambda s: sum(squared_error(target[m], weight[m]) for m in (s, ~s)))
+    below = rules._replace(max_depth=rules.max_depth - 1)
+    return sum(greedy_error(columns[m], target[m], weight[m], below) for m in (best, ~best))
+
+
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("rules", [SplitRules(0), SplitRules(3), SplitRules(100, None, 5, 15)])
+def test_a_tree_is_the_greedy_one(seed, rules):
+    grower, target, weight = sample(seed)
+    tree = grower.grow(Draws.of_all(target, weight), rules)
+    error = (weight * (target - tree.summed_values(grower.features)) ** 2).sum()
+    assert error == pytest.approx(greedy_error(written_out(grower.features), target, weight, rules))
+    assert tree.gains(LAYOUT.width).sum() == pytest.approx(squared_error(target, weight) - error)
+
+
+def test_a_node_is_offered_its_share_of_the_features():
+    grower, _, _ = sample(0, count=60)
+    target = 100.0 * (grower.features[:, 2] == 3) + grower.features[:, 0]
+    node, row = np.divmod(np.arange(2000 * 60), 60)
+    draws = Draws(node, row, target[row], np.ones(len(row)), np.ones(len(row)))
+    stumps = grower.grow(draws, SplitRules(1, max_features=2))
+    chosen = stumps.nodes["feature"][stumps.roots]
+    assert (chosen == LAYOUT.offsets[0] + 3).mean() == pytest.approx(2 / LAYOUT.width, abs=0.03)
+
+
+def test_a_constant_target_is_not_split():
+    grower, _, weight = sample(0)
+    assert len(grower.grow(Draws.of_all(np.full(200, 11.1), weight), SplitRules(8)).nodes) == 1
+
+
+def test_neighbouring_values_can_be_told_apart():
+    low = np.float32(1000.1)
+    features = np.array([[low], [np.nextafter(low, np.inf)]], np.float32)
+    grower = Grower(features, Layout((), ("a",), ()), np.random.default_rng(0))
+    tree = grower.grow(Draws.of_all(np.array([0.0, 1.0])), SplitRules(1))
+    assert tree.summed_values(features).tolist() == [0.0, 1.0]
+
+
+def test_joined_trees_add_up_and_come_apart_again():
+    grower, target, _ = sample(1)
+    trees = [grower.grow(Draws.of_all(target), SplitRules(depth, 3)) for depth in (0, 2, 9)]
+    joined = Trees.from_bytes(Trees.join(trees).nodes.tobytes())
+    expected = sum(tree.summed_values(grower.features) for tree in trees)
+    np.testing.assert_allclose(joined.summed_values(grower.features), expected)
+    assert [one.nodes.tolist() for one in joined.each()] == [one.nodes.tolist() for one in trees]
