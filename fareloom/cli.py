@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--local-cores", type=int, help="run on this machine, on so many cores")
+        command.add_argument("--local-cores", type=int, help="run locally, on so many cores")
         command.add_argument("--save-to", help="save the result as a table in this folder")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

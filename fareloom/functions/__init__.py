@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,3 +13,8 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """A list or dictionary as one literal. `F.lit` would make a call to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

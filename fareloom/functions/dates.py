@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fareloom.functions import ColumnOrName, as_column
+from fareloom.functions import ColumnOrName, as_column, constant
 
 DATE_FORMAT = "yyyy-MM-dd"
 
 # The calendar has no year 0000.
-_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+# Looking a name up is many times faster than formatting the date.
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """The date if the text is exactly a real yyyy-MM-dd date; otherwise null."""
     text = as_column(text)
-    return F.when(text.rlike(_DATE_PATTERN), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))
 
 
 def leading_date(text: ColumnOrName) -> Column:
@@ -26,4 +31,4 @@ def leading_date(text: ColumnOrName) -> Column:
 
 def month_name(date: ColumnOrName) -> Column:
     """The full English name of the date's month: June, not Jun."""
-    return F.date_format(date, "MMMM")
+    return F.element_at(constant(_MONTH_NAMES, "array<string>"), F.month(date))

@@ -38,11 +38,10 @@ def positive_log(number: ColumnOrName) -> Column:
     return F.when(is_positive(number), F.ln(number))
 
 
-def parse_decimal(text: ColumnOrName, signed: bool = False) -> Column:
+def parse_decimal(text: ColumnOrName) -> Column:
     """The number written as digits with an optional fraction; null for any other text."""
     text = as_column(text)
-    sign = "-?" if signed else ""
-    return F.when(text.rlike(rf"\A{sign}[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+    return F.when(text.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
 
 
 def fixed_decimals(number: ColumnOrName, places: int = 2) -> Column:

@@ -15,7 +15,8 @@ PREDICTED = "predicted"
 
 
 class NoTrainingRows(ValueError):
-    """A learner was given no row to learn from."""
+    def __init__(self) -> None:
+        super().__init__("There is no usable row to learn from.")
 
 
 class Model(Protocol):

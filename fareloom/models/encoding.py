@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions import constant
 from fareloom.models.features import CATEGORIES, NUMERIC_FEATURES
 from fareloom.operators.frequency import value_counts
 from fareloom.operators.lookup import Measured, measure
@@ -79,11 +80,11 @@ class Encoding:
 
     def name_positions(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column `name` with the name of the feature at each row's `position`."""
-        offsets = F.map_from_arrays(F.lit(list(CATEGORIES)), F.lit(list(self.layout.offsets)))
+        offsets = constant(dict(zip(CATEGORIES, self.layout.offsets)), "map<string,int>")
         position = offsets[F.col("category")] + F.col("level_number")
         indicators = self.levels.for_join().where(~F.col("is_base"))
         names = indicators.select(position.alias("position"), F.col("indicator_name").alias(name))
-        numeric_name = F.get(F.lit(list(self.layout.numeric)), "position")
+        numeric_name = F.get(constant(self.layout.numeric, "array<string>"), "position")
         return rows.join(names, "position", "left").withColumn(name, F.coalesce(numeric_name, name))
 
 
@@ -106,18 +107,21 @@ def indicator_names() -> Column:
     """The names of the indicators that an encoded row sets, in the order of the categories."""
     pairs = zip(CATEGORIES, CODE_COLUMNS, strict=True)
     names = [F.when(F.col(code) > 0, F.concat_ws("_", F.lit(one), one)) for one, code in pairs]
-    return F.array_compact(F.array(*names))
+    return _without_nulls(names, "")
 
 
 def sparse_vector(layout: Layout) -> list[Column]:
     """An encoded row's `vector_size`, its non-zero `positions` ascending, and their `entries`."""
     values = [F.col(name).cast("double") for name in layout.numeric]
     positions = [F.when(value != 0, position) for position, value in enumerate(values)]
-    positions += layout.indicator_positions()
-    values += [F.lit(1.0)] * len(layout.codes)
-    entries = [F.when(at.isNotNull(), value) for at, value in zip(positions, values, strict=True)]
+    ones = [F.when(F.col(code) > 0, 1.0) for code in layout.codes]
     return [
         F.lit(layout.width).alias("vector_size"),
-        F.array_compact(F.array(*positions)).alias("positions"),
-        F.array_compact(F.array(*entries)).alias("entries"),
+        _without_nulls(positions + layout.indicator_positions(), -1).alias("positions"),
+        _without_nulls(values + ones, 0.0).alias("entries"),
     ]
+
+
+def _without_nulls(values: list[Column], dropped: object) -> Column:
+    """An array of the values but for null and `dropped`; `array_compact` is not compiled."""
+    return F.array_remove(F.array(*(F.coalesce(one, F.lit(dropped)) for one in values)), dropped)

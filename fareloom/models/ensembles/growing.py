@@ -55,7 +55,7 @@ class Grower:
         self.features, self.layout, self.rng = features, layout, rng
         values, ranks = zip(*(np.unique(column, return_inverse=True) for column in features.T))
         counts = list(map(len, values))
-        self.row_slots = np.column_stack(ranks) + np.cumsum(counts) - counts
+        self.row_slots = np.array(ranks) + (np.cumsum(counts) - counts)[:, None]
         self.slot_value = np.concatenate(values)
         self.slot_column = np.repeat(np.arange(len(counts)), counts)
 
@@ -66,7 +66,7 @@ class Grower:
 
     def grow(self, draws: Draws, rules: SplitRules) -> Trees:
         """One tree for each node number in the draws, which must run from 0 without gaps."""
-        levels, first_node = [], 0
+        levels, first_node, places = [], 0, self._shuffled_ring()
         while len(draws.row):
             weight = np.bincount(draws.node, draws.weight)
             level = np.zeros(len(weight), NODE)
@@ -75,7 +75,7 @@ class Grower:
             level["size"], level["weight"] = np.bincount(draws.node, draws.size), weight
             level["value"] = np.bincount(draws.node, draws.weight * draws.target) / weight
             if len(levels) < rules.max_depth:
-                self._choose_splits(level, draws, rules)
+                self._choose_splits(level, draws, rules, places)
             levels.append(level)
             first_node += len(level)
 
@@ -88,55 +88,67 @@ class Grower:
             draws = draws._replace(node=left_child[draws.node] + goes_right)
         return Trees(np.concatenate([np.empty(0, NODE), *levels]))
 
-    def _choose_splits(self, level: np.ndarray, draws: Draws, rules: SplitRules) -> None:
-        """Offer each node a random set of features, and further ones only if none can split it."""
+    def _shuffled_ring(self) -> np.ndarray:
+        """Stand the features on a ring in random order; give the place of each of `row_slots`.
+
+        A slot without a feature is placed far off the ring.
+        """
         width = self.layout.width
-        # The features stand on a shuffled ring, and each node takes a run of it from its own start.
-        # Slots without a feature get a place off the ring.
-        place = np.append(self.rng.permutation(width), 2 * width)[self.slot_feature]
-        start = self.rng.integers(width, size=len(level))
-        ring = np.concatenate([np.arange(width), np.arange(width), np.full(width, -1)])
+        places = np.append(self.rng.permutation(width), 3 * width).astype(np.int32)
+        return places[self.slot_feature][self.row_slots]
 
+    def _choose_splits(
+        self, level: np.ndarray, draws: Draws, rules: SplitRules, places: np.ndarray
+    ) -> None:
+        """Offer each node a stretch of the ring from a random start, and more if none splits it."""
+        width = self.layout.width
+        start = self.rng.integers(width, size=len(level), dtype=np.int32)
         is_large = level["size"] >= rules.min_split_rows
-        tried, offered = 0, rules.max_features or width
+        tried, offered = 0, min(rules.max_features or width, width)
         while tried < width:
             draws = draws.where((is_large & (level["feature"] < 0))[draws.node])
             if not len(draws.row):
                 break
-            slots = self.row_slots[draws.row]
-            in_run = (ring >= tried) & (ring < offered)
-            cells = np.flatnonzero(in_run[place[slots] + start[draws.node, None]])
-            if cells.size:
-                self._take_best(level, draws, cells // slots.shape[1], slots.take(cells), rules)
-            tried, offered = offered, 2 * offered
+            ahead = places.take(draws.row, axis=1) - start[draws.node]
+            ahead += (ahead < 0) * np.int32(width)
+            drawn = [np.flatnonzero(column) for column in (ahead >= tried) & (ahead < offered)]
+            slots = [column[draws.row[draw]] for column, draw in zip(self.row_slots, drawn)]
+            if any(map(len, drawn)):
+                self._take_best(level, draws, np.concatenate(drawn), np.concatenate(slots), rules)
+            tried, offered = offered, min(3 * offered, width)
 
     def _take_best(
         self, level: np.ndarray, draws: Draws, draw: np.ndarray, slot: np.ndarray, rules: SplitRules
     ) -> None:
         """Give each node the best valid split at any of the offered slots of its draws."""
-        slot_count = len(self.slot_value)
-        pairs, pair_of = np.unique(draws.node[draw] * slot_count + slot, return_inverse=True)
-        node, slot = np.divmod(pairs, slot_count)
+        slot_bits, draw_bits = len(self.slot_value).bit_length(), len(draws.row).bit_length()
+        if len(level).bit_length() + slot_bits + draw_bits > 63:
+            raise OverflowError("Too many rows for one task; lower the limit on shard rows.")
+        # Packed into one number, node, slot and draw sort several times faster than by argsort.
+        packed = np.sort((draws.node[draw] << slot_bits | slot) << draw_bits | draw)
+        draw, pair = packed & (1 << draw_bits) - 1, packed >> draw_bits
+        ends = np.flatnonzero(np.append(pair[1:] != pair[:-1], True))
+        node, slot = pair[ends] >> slot_bits, pair[ends] & (1 << slot_bits) - 1
         feature = self.slot_feature[slot]
-        opens_run = np.append(True, (np.diff(node) != 0) | (np.diff(feature) != 0))
-        run = np.cumsum(opens_run) - 1
+        opens_feature = (node[1:] != node[:-1]) | (feature[1:] != feature[:-1])
+        starts = np.maximum.accumulate(np.append(0, (ends[:-1] + 1) * opens_feature))
 
         def up_to_slot(values: np.ndarray) -> np.ndarray:
-            at_slot = np.bincount(pair_of, values[draw])
-            running = np.cumsum(at_slot)
-            return running - (running - at_slot)[opens_run][run]
+            """Per node and slot, the sum over that slot and the earlier ones of its feature."""
+            running = np.cumulative_sum(values[draw], include_initial=True)
+            return running[1:][ends] - running[starts]
 
         size, weight = up_to_slot(draws.size), up_to_slot(draws.weight)
         excess = up_to_slot(draws.weight * (draws.target - level["value"][draws.node]))
         smaller_side = np.minimum(size, np.bincount(draws.node, draws.size)[node] - size)
         balance = weight * (level["weight"][node] - weight)
         is_valid = (smaller_side >= rules.min_leaf_rows) & (balance > 0)
-        gain = np.divide(excess**2, balance, out=np.zeros(len(pairs)), where=is_valid)
+        gain = np.divide(excess**2, balance, out=np.zeros(len(node)), where=is_valid)
 
         best_gain = np.full(len(level), _LEAST_GAIN)
         np.maximum.at(best_gain, node, gain)
         best = np.flatnonzero(gain >= best_gain[node] * _TIE)
-        best = best[np.unique(node[best], return_index=True)[1]]
+        best = best[np.diff(node[best], prepend=-1) > 0]
         node, slot = node[best], slot[best]
 
         value, following = self.slot_value[slot], self.slot_value.take(slot + 1, mode="clip")

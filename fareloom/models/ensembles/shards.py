@@ -27,6 +27,9 @@ from fareloom.operators.lookup import measure
 # The number of shards depends on the rows alone, so that a seed gives one model on any cluster.
 _USUAL_SHARDS = 8
 _LEAST_SHARD_ROWS = 50
+
+# Shards smaller than this share a task, since starting one would take longer than their work.
+_LEAST_TASK_ROWS = 2000
 _MERGE_FAN_IN = 8
 
 _SHARD_SCHEMA = "number bigint, features binary, label binary, score binary, proposal binary"
@@ -44,7 +47,7 @@ class Shard(NamedTuple):
 
 @dataclass(frozen=True)
 class Shards:
-    """A table with one row, in its own partition, per shard."""
+    """A table with one row per shard. `turn` counts the trees that were asked for so far."""
 
     table: DataFrame
     count: int
@@ -64,10 +67,11 @@ class Shards:
             features, label = feature_matrix(shard.select(columns).columns), shard[LABEL].to_numpy()
             return pa.table(_packed(Shard(key[0].as_py(), features, label, np.zeros(len(label)))))
 
-        # Dealt by id, each shard has a partition to itself; hashing would put several in one.
         number = F.pmod(F.xxhash64(F.lit(seed), "fare_id"), F.lit(count)).cast("int")
         dealt = rows.select(number.alias("number"), "fare_id", LABEL, *columns)
-        by_shard = dealt.repartitionById(count, "number").groupBy("number")
+        # By id the shards spread evenly over the tasks; by hash some tasks would get several.
+        task_count = min(count, max(2, math.ceil(row_count / _LEAST_TASK_ROWS)))
+        by_shard = dealt.repartitionById(task_count, "number").groupBy("number")
         return cls(by_shard.applyInArrow(pack, _SHARD_SCHEMA), count)
 
     def propose(
@@ -101,7 +105,7 @@ class Shards:
     def total(
         self, size: int, summands: Callable[[Shard], np.ndarray], maxima_from: int | None = None
     ) -> np.ndarray:
-        """The sum over all shards of a vector of `size` numbers; from `maxima_from` on, the maximum.
+        """The sum over all shards of a vector of `size` doubles; from `maxima_from`, the maximum.
 
         Vectors travel without their zeros and are merged in a tree, always in the order of the
         shards, so that rounding is the same in every run.

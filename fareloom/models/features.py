@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.dates import month_name
 from fareloom.functions.numbers import finite_or_null, is_positive, positive_log
-from fareloom.operators.columns import require_columns
+from fareloom.operators.columns import present, require_columns
 from fareloom.sources.tables import read_table
 
 SEED = 20202020
@@ -56,7 +56,7 @@ def derive_features(fares: DataFrame) -> DataFrame:
 
 def scorable_features(fares: DataFrame) -> DataFrame:
     """The features of the fares that have every numeric one, and a positive distance."""
-    complete = fares.dropna(subset=list(_NEEDED_TO_SCORE)).where(is_positive("distance_km"))
+    complete = fares.where(present(*_NEEDED_TO_SCORE)).where(is_positive("distance_km"))
     return derive_features(complete)
 
 

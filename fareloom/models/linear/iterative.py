@@ -1,0 +1,60 @@
+"""Linear fits for designs too wide for a matrix of cross products, by MLlib's iterative solver.
+
+Memory grows with the features and not with their square, but every fit makes many passes over the
+rows. Where features are collinear, the fit is as good but not the one with the smallest norm.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+from functools import partial
+
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fareloom.models.encoding import Layout
+from fareloom.models.features import LABEL
+from fareloom.models.linear.model import HELD_OUT, LinearModel
+from fareloom.models.metrics import Score, score_of
+from fareloom.models.mllib import MllibLearner
+from fareloom.operators.lookup import measure
+from fareloom.operators.parallelism import concurrently
+
+_MOST_PASSES = 1000
+_TOLERANCE = 1e-8
+
+
+class IterativeFits:
+    """A `LinearProblem` that goes back to the rows for every fit and every score."""
+
+    def __init__(self, rows: DataFrame, layout: Layout) -> None:
+        fold = F.coalesce("fold", F.lit(HELD_OUT)).alias("fold")
+        kept = measure(rows.select(fold, LABEL, *layout.columns), folds=F.collect_set("fold"))
+        self.layout, self._rows = layout, kept.table
+        self.folds = sorted(set(kept.statistics["folds"]) - {HELD_OUT})
+
+    def least_squares(self, folds: Collection[int], without: Collection[str] = ()) -> LinearModel:
+        return self._fit(self._rows_of(folds).withColumns(dict.fromkeys(without, F.lit(0.0))), 0.0)
+
+    def lasso(self, folds: Collection[int], alphas: Sequence[float]) -> list[LinearModel]:
+        fits = [partial(self._fit, self._rows_of(folds), alpha) for alpha in alphas]
+        return concurrently(self._rows.sparkSession, fits)
+
+    def score(self, model: LinearModel, folds: Collection[int]) -> Score:
+        return score_of(model.transform(self._rows_of(folds)))
+
+    def _rows_of(self, folds: Collection[int]) -> DataFrame:
+        return self._rows.where(F.col("fold").isin(list(folds)))
+
+    def _fit(self, rows: DataFrame, alpha: float) -> LinearModel:
+        estimator = LinearRegression(
+            regParam=alpha,
+            elasticNetParam=1.0,
+            standardization=False,
+            solver="l-bfgs",
+            maxIter=_MOST_PASSES,
+            tol=_TOLERANCE,
+        )
+        fitted = MllibLearner(estimator).fit(rows, self.layout).fitted
+        return LinearModel(self.layout, fitted.intercept, fitted.coefficients.toArray())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.models.base import PREDICTED
-from fareloom.models.features import LABEL
+from fareloom.models.features import LABEL, SPLITS
 
 
 class Score(NamedTuple):
@@ -47,13 +47,14 @@ def actual_and_predicted(predictions: DataFrame) -> DataFrame:
     return predictions.select("fare_id", "split", F.col(LABEL).alias("actual"), PREDICTED)
 
 
-def scores_by(predictions: DataFrame, part: str) -> dict[object, Score]:
-    """The score of each `split` or each `fold` of the predicted rows, in one scan."""
-    error = F.col(PREDICTED) - F.col(LABEL)
-    parts = predictions.groupBy(part).agg(
-        F.count("*"), F.avg(LABEL), exact_variance(F.col(LABEL)), F.avg(error * error)
-    )
-    return {key: Score(*measures) for key, *measures in parts.collect()}
+def score_of(predictions: DataFrame) -> Score:
+    return Score(*predictions.agg(*_score_aggregates()).first())
+
+
+def scores_by_split(predictions: DataFrame) -> dict[str, Score]:
+    """The score of the training and of the test rows, in one scan."""
+    found = predictions.groupBy("split").agg(*_score_aggregates()).collect()
+    return dict.fromkeys(SPLITS, Score()) | {split: Score(*measures) for split, *measures in found}
 
 
 def mean_of(measures: Iterable[float | None]) -> float | None:
@@ -79,3 +80,8 @@ def errors_by_band(predictions: DataFrame, bands_per_unit: int = 4) -> DataFrame
     squared_error = F.sum(F.col("row_count") * F.col("rmse") ** 2).over(Window.partitionBy())
     row_count = F.sum("row_count").over(Window.partitionBy())
     return bands.withColumn("overall_rmse", F.sqrt(squared_error / row_count))
+
+
+def _score_aggregates() -> list[Column]:
+    error = F.col(PREDICTED) - F.col(LABEL)
+    return [F.count("*"), F.avg(LABEL), exact_variance(F.col(LABEL)), F.avg(error * error)]

@@ -72,10 +72,20 @@ def row_per_label(label: str, variants: Mapping[str, Mapping[str, Column]]) -> C
     return F.inline(F.array(*structs))
 
 
+def structs_to_rows(rows: DataFrame, label: str) -> DataFrame:
+    """One row per column of a table of like structs: its name as `label`, then its fields."""
+    return rows.unpivot([], rows.columns, label, "_fields").select(label, "_fields.*")
+
+
 def all_of(*conditions: Column) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
+    return all_of(*map(F.isnotnull, names))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few rows held in Python. Through Arrow it needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

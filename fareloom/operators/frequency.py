@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareloom.operators.columns import present
 from fareloom.operators.lookup import join_lookup
 
 # A country or carrier is frequent if it has more fares than this. Exactly this many is too few.
@@ -18,7 +19,7 @@ FILTER_KEYS = ("country", "carrier_departing")
 
 def value_counts(rows: DataFrame, *keys: str) -> DataFrame:
     """The `row_count` of each combination of non-null keys."""
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return rows.where(present(*keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
 def filters_passed(rows: DataFrame, keys: Sequence[str], bound: int = FREQUENCY_BOUND) -> DataFrame:
@@ -45,8 +46,8 @@ def keep_frequent(rows: DataFrame, keys: Sequence[str], bound: int = FREQUENCY_B
 def counts_among_frequent(
     rows: DataFrame, frequent_key: str, counted_key: str, bound: int = FREQUENCY_BOUND
 ) -> DataFrame:
-    """The `row_count` per `counted_key`, null included, over rows with a frequent `frequent_key`."""
-    pairs = rows.dropna(subset=[frequent_key]).groupBy(frequent_key, counted_key).count()
+    """The `row_count` per `counted_key`, null included, where `frequent_key` is frequent."""
+    pairs = rows.where(present(frequent_key)).groupBy(frequent_key, counted_key).count()
     return (
         pairs.withColumn("total", F.sum("count").over(Window.partitionBy(frequent_key)))
         .where(F.col("total") > bound)

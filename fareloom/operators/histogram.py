@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import finite_or_null
-from fareloom.operators.columns import literal_table, row_per_label
+from fareloom.operators.columns import literal_table, present, row_per_label
 
 
 @dataclass(frozen=True)
@@ -79,13 +79,14 @@ def density(rows: DataFrame, label: str, x_axes: Mapping[str, Axis], y_axis: Axi
         .agg(
             F.count("*").alias("row_count"), F.avg("x").alias("mean_x"), F.avg("_y").alias("mean_y")
         )
-        .dropna(subset=["x_bin", "y_bin"])
+        .where(present("x_bin", "y_bin"))
     )
 
 
 def _extremes(rows: DataFrame, axes: Sequence[Axis]) -> list[tuple[float | None, float | None]]:
     values = [finite_or_null(axis.values.cast("double")) for axis in axes]
-    return [tuple(pair) for pair in rows.agg(*(F.array(F.min(v), F.max(v)) for v in values)).first()]
+    extremes = rows.agg(*(F.struct(F.min(value), F.max(value)) for value in values)).first()
+    return list(extremes)
 
 
 def _bin_number(axis: Axis, low: float | None, high: float | None) -> Column:

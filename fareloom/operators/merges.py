@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import finite_or_null, is_finite
-from fareloom.operators.columns import stack
+from fareloom.operators.columns import present, stack
 from fareloom.operators.distances import last_known_distances
 from fareloom.operators.ranking import latest_per_key
 from fareloom.operators.tidy import one_row_per_carrier
@@ -42,7 +42,7 @@ def merge_fares(stored: DataFrame, new_fares: DataFrame) -> DataFrame:
 def merge_carriers(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per carrier, named as the latest response names it, or else as it is stored."""
     entries = flat_carriers(parse_responses(responses, ["CarrierId", "Name"]), "fetched_at")
-    named = entries.dropna(subset=["carrier_id", "carrier_name"])
+    named = entries.where(present("carrier_id", "carrier_name"))
     latest = latest_per_key(named, ["carrier_id"], [*_RESPONSE_RECENCY, -F.col("carrier_position")])
     new = latest.select("carrier_id", F.col("carrier_name").alias("new_name"))
     old = one_row_per_carrier(stored).withColumn("was_stored", F.lit(True))
@@ -61,7 +61,7 @@ def merge_distances(saved: DataFrame, pages: DataFrame) -> DataFrame:
     A failed fetch gives no reading and so erases nothing. An unknown saved distance yields to a
     reading of any age. `saved_at` moves to the time of the reading that was taken.
     """
-    readings = last_known_distances(pages).dropna(subset=["distance_km"])
+    readings = last_known_distances(pages).where(present("distance_km"))
     new = readings.select("iata_code", F.col("distance_km").alias("new_km"), "fetched_at")
     old = saved.select("iata_code", finite_or_null("distance_km").alias("old_km"), "saved_at")
 
@@ -98,7 +98,7 @@ def merge_answers(stored: DataFrame | None, responses: DataFrame) -> DataFrame:
 
 
 def _priced_itineraries(fares: DataFrame) -> DataFrame:
-    complete = fares.dropna(subset=[*ITINERARY, "quote_date"]).where(is_finite("min_price"))
+    complete = fares.where(present(*ITINERARY, "quote_date")).where(is_finite("min_price"))
     return complete.select(*ITINERARY, "fare_id", "quote_date", "min_price")
 
 

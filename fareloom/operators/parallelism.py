@@ -14,17 +14,19 @@ Result = TypeVar("Result")
 _CONCURRENT_JOBS = 6
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """The rows of a scan in at least as many partitions as there are cores, for costly row work.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """The rows in at least as many partitions as there are cores, ahead of costly work per row.
 
-    An input that already has that many, as every large one does, is not shuffled.
+    The rows must be a plain scan, or follow from the given `scan` without a shuffle. An input that
+    has enough partitions already, as every large one does, is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    partitions = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if partitions < cores else rows
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The results of the actions, in order. Their Spark jobs share the cluster and the job group."""
+    """The results of the actions, in order. Their Spark jobs run side by side."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

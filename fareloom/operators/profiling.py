@@ -10,17 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, StructField
 
-from fareloom.operators.columns import literal_table, row_per_label, stack
+from fareloom.operators.columns import literal_table, stack, structs_to_rows
 
-# 2^14 registers give a standard error of 0.8%.
-_SKETCH_BITS = 14
+# A sketch with 2^14 registers has a standard error of 0.8%.
+_BITS = 14
 
 
 def column_types(rows: DataFrame) -> DataFrame:
     """One row per column: `column_name`, `column_position` from 1 and `data_type`."""
     return literal_table(
         rows.sparkSession,
-        [(one.name, place, one.dataType.simpleString()) for place, one in enumerate(rows.schema, 1)],
+        [(name, place, data_type) for place, (name, data_type) in enumerate(rows.dtypes, 1)],
         "column_name string, column_position int, data_type string",
     )
 
@@ -70,16 +70,16 @@ def estimate_distinct(rows: DataFrame, whole_row_name: str) -> DataFrame:
     hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in rows.columns}
     # The hash passes over nulls, so it needs to be told where they were.
     hashes[whole_row_name] = F.xxhash64(_null_pattern(rows), *rows.columns)
-    hashed = rows.select(row_per_label("column_name", {k: {"hash": v} for k, v in hashes.items()}))
-    names = literal_table(rows.sparkSession, [(name,) for name in hashes], "column_name string")
-    return (
-        stack([hashed, names])
-        .groupBy("column_name")
-        .agg(
-            F.count("hash").alias("value_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("distinct_estimate"),
+    summaries = rows.select(*(hashed.alias(name) for name, hashed in hashes.items())).agg(
+        *(
+            F.struct(
+                F.count(name).alias("value_count"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(name, _BITS)).alias("distinct_estimate"),
+            ).alias(name)
+            for name in hashes
         )
     )
+    return structs_to_rows(summaries, "column_name")
 
 
 def count_null_patterns(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fareloom import limits
 from fareloom.functions.numbers import is_finite
-from fareloom.operators.columns import stack
+from fareloom.operators.columns import present, stack
 from fareloom.operators.lookup import measure
 
 MEDIAN = {"median": 0.5}
@@ -45,7 +45,7 @@ def summarize(
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
     values = (
         rows.select(*keys, F.col(column).cast("double").alias("_value"))
-        .dropna(subset=list(keys))
+        .where(present(*keys))
         .where(is_finite(value))
         .withColumn("_band", band.cast("int"))
     )
@@ -69,11 +69,11 @@ def estimate_quantiles(
     quantiles: Mapping[str, float] = QUARTILES,
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Like `summarize` in one scan, each quantile off by at most `rank_error` of the group's rows."""
+    """Like `summarize` in one scan, each quantile off by at most `rank_error` of the rows."""
     sketch = F.percentile_approx(column, list(quantiles.values()), int(1 / rank_error))
     aggregates = (F.count, F.avg, F.stddev_samp, F.min, F.max)
     return (
-        rows.dropna(subset=list(keys))
+        rows.where(present(*keys))
         .where(is_finite(column))
         .groupBy(*keys)
         .agg(

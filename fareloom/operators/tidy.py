@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions.dates import leading_date
-from fareloom.functions.keys import first_match, only_element
+from fareloom.functions.keys import first_index, only_element
 from fareloom.functions.text import ascii_fold
-from fareloom.operators.columns import columns_named, drop_columns, map_columns, rename_columns
+from fareloom.operators.columns import (
+    columns_named,
+    drop_columns,
+    map_columns,
+    nans_to_nulls,
+    rename_columns,
+)
 from fareloom.schemas import TIDY_COLUMNS
 from fareloom.sources.responses import flat_quotes
 
@@ -27,6 +33,11 @@ CARRIER_COLUMNS = {"outbound": "carrier_departing", "inbound": "carrier_arriving
 FOLDED_COLUMNS = ("city_name", "country")
 
 
+def tidy_columns(fares: DataFrame) -> DataFrame:
+    """The stored fares' `fare_id` and ten tidy columns, with null as the one form of "missing"."""
+    return nans_to_nulls(fares.select("fare_id", *TIDY_COLUMNS))
+
+
 def with_dates(quotes: DataFrame) -> DataFrame:
     """Turn every date-named text column into a date, under its tidy name."""
     dated = map_columns(quotes, columns_named(quotes, "_date"), leading_date)
@@ -73,7 +84,7 @@ def tidy_quotes(quotes: DataFrame, places: DataFrame, carriers: DataFrame) -> Da
     Quotes shrink to a few numbers before copies are dropped, and names are folded once per place.
     The dimensions carry no hint: Spark knows their file sizes and broadcasts them while they fit.
     """
-    narrow = with_carrier_keys(with_dates(quotes)).select(
+    narrow = with_carrier_keys(with_dates(nans_to_nulls(quotes))).select(
         *QUOTE_KEY,
         "min_price",
         "direct",
@@ -92,25 +103,17 @@ def tidy_responses(parsed: DataFrame) -> DataFrame:
     A response brings its places and carriers along in the same row, so this needs no join and no
     shuffle, and works on a stream as it is. Of entries that share an id, the first counts.
     """
-    entries = {
+    lists = {
         "place_ids": F.col("Places.PlaceId"),
-        "folded_places": F.transform("Places", _folded_place),
+        "city_name": F.transform("Places.CityName", ascii_fold),
+        "country": F.transform("Places.CountryName", ascii_fold),
+        "iata_code": F.col("Places.IataCode"),
         "carrier_ids": F.col("Carriers.CarrierId"),
         "carrier_names": F.col("Carriers.Name"),
     }
-    quotes = with_carrier_keys(with_dates(flat_quotes(parsed.withColumns(entries), *entries)))
-    names = {
-        column: first_match("carrier_names", "carrier_ids", F.col(f"{leg}_key"))
-        for leg, column in CARRIER_COLUMNS.items()
-    }
-    place = first_match("folded_places", "place_ids", F.col("outbound_destination_id"))
-    named = quotes.withColumns({**names, "place": place}).select("*", "place.*")
-    return named.select("response_id", "quote_position", *TIDY_COLUMNS)
-
-
-def _folded_place(place: Column) -> Column:
-    return F.struct(
-        ascii_fold(place["CityName"]).alias("city_name"),
-        ascii_fold(place["CountryName"]).alias("country"),
-        place["IataCode"].alias("iata_code"),
-    )
+    quotes = with_carrier_keys(with_dates(flat_quotes(parsed.withColumns(lists), *lists)))
+    place = first_index("place_ids", F.col("outbound_destination_id"))
+    names = {column: F.get(column, place) for column in ("city_name", "country", "iata_code")}
+    for leg, column in CARRIER_COLUMNS.items():
+        names[column] = F.get("carrier_names", first_index("carrier_ids", F.col(f"{leg}_key")))
+    return quotes.withColumns(names).select("response_id", "quote_position", *TIDY_COLUMNS)

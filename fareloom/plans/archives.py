@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fareloom.functions.text import has_non_ascii
-from fareloom.operators.columns import columns_of_type, map_columns, stack_labelled
+from fareloom.operators.columns import columns_of_type, map_columns, nans_to_nulls, stack_labelled
 from fareloom.operators.frequency import FILTER_KEYS, FREQUENCY_BOUND, keep_frequent
 from fareloom.operators.merges import current_fares, merge_fares
-from fareloom.operators.tidy import FOLDED_COLUMNS, fold_names
+from fareloom.operators.parallelism import spread
+from fareloom.operators.tidy import FOLDED_COLUMNS, fold_names, tidy_columns
 from fareloom.schemas import TIDY_COLUMNS
 from fareloom.sources.fare_csv import CSV, parse_csv_lines
 from fareloom.sources.saved import SavedTable
@@ -30,7 +31,7 @@ def load_fare_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     the other lines with their file name and line number as `malformed_lines`.
     """
     folder = output_folder(spark, output_dir)
-    lines = read_table(spark, data_dir, "fare_csv_lines")
+    lines = spread(read_table(spark, data_dir, "fare_csv_lines"))
     records = parse_csv_lines(lines.where((F.col("line_number") != 1) & (F.col("line_text") != "")))
     is_malformed = ~F.col("is_valid")
     records = checkpoint(records.withColumn("line_text", F.when(is_malformed, F.col("line_text"))))
@@ -50,7 +51,7 @@ def export_fares_csv(
     Many CSV readers cannot tell empty text from a missing value, so both are written as an empty
     field. Every other value comes back exactly.
     """
-    fares = read_table(spark, data_dir, "fares").select("fare_id", *TIDY_COLUMNS)
+    fares = spread(tidy_columns(read_table(spark, data_dir, "fares")))
     texts = columns_of_type(fares, StringType)
     exported = map_columns(fares, texts, lambda text: F.nullif(text, F.lit("")))
     return SavedTable(spark, output_folder(spark, output_dir), "fares", CSV).replace(exported)
@@ -59,7 +60,7 @@ def export_fares_csv(
 def union_fare_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the fares and the enriched fares by column name; a column that one lacks is null."""
     archives = {name: read_table(spark, data_dir, name) for name in ("fares", "enriched_fares")}
-    return stack_labelled(archives, "source_table").select(
+    return nans_to_nulls(stack_labelled(archives, "source_table")).select(
         "source_table",
         "fare_id",
         *TIDY_COLUMNS,
@@ -83,7 +84,7 @@ def filter_frequent_fares(
     Rare countries and carriers have too few prices to compare or to learn from. The kept fares are
     saved as the CSV table `filtered_fares`.
     """
-    fares = read_table(spark, data_dir, "fares").select("fare_id", *TIDY_COLUMNS)
+    fares = tidy_columns(read_table(spark, data_dir, "fares"))
     kept = keep_frequent(fares, FILTER_KEYS, bound)
     SavedTable(spark, output_folder(spark, output_dir), "filtered_fares", CSV).replace(kept)
     return kept

@@ -32,6 +32,18 @@ INGEST_FARE_RESPONSES_SQL = f"WITH {RESPONSES_SQL} SELECT * FROM response_fares"
 
 FLATTEN_RESPONSE_QUOTES_SQL = f"WITH {RESPONSES_SQL} SELECT * FROM quotes"
 
+FLATTEN_RESPONSE_PLACES_SQL = f"""
+WITH {RESPONSES_SQL}
+SELECT response_id, entry_position AS place_position, place_id, iata_code, city_name, country_name
+FROM place_entries
+"""
+
+FLATTEN_RESPONSE_CARRIERS_SQL = f"""
+WITH {RESPONSES_SQL}
+SELECT response_id, entry_position AS carrier_position, carrier_id, carrier_name
+FROM carrier_entries
+"""
+
 BUILD_PLACE_CATALOG_SQL = f"""
 WITH {RESPONSES_SQL}
 SELECT place_id, iata_code, city_name, country_name,

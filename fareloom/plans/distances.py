@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import finite_or_null, is_positive
 from fareloom.functions.urls import page_url
-from fareloom.operators.columns import literal_table, row_per_label, stack
+from fareloom.operators.columns import literal_table, present, row_per_label, stack, structs_to_rows
 from fareloom.operators.distances import (
     destination_distances,
     with_page_distance,
@@ -16,8 +16,9 @@ from fareloom.operators.distances import (
 from fareloom.operators.frequency import FILTER_KEYS, FREQUENCY_BOUND, keep_frequent, value_counts
 from fareloom.operators.histogram import Axis, density, histogram
 from fareloom.operators.merges import merge_distances
+from fareloom.operators.parallelism import spread
 from fareloom.operators.quantiles import MEDIAN, summarize
-from fareloom.schemas import TIDY_COLUMNS
+from fareloom.operators.tidy import tidy_columns
 from fareloom.sources.distance_json import load_distance_dictionary, save_distance_dictionary
 from fareloom.sources.fare_csv import CSV
 from fareloom.sources.pages import parse_pages
@@ -60,9 +61,9 @@ def enrich_fares_with_distance(
     Until the result is completely written, readers of that table see the filtered fares.
     """
     table = SavedTable(spark, output_folder(spark, output_dir), "filtered_fares", CSV)
-    fares = read_table(spark, data_dir, "fares").select("fare_id", *TIDY_COLUMNS)
+    fares = tidy_columns(read_table(spark, data_dir, "fares"))
     distances = destination_distances(fares, read_table(spark, data_dir, "distance_pages"))
-    filtered = table.replace(keep_frequent(fares, FILTER_KEYS, bound))
+    filtered = table.replace(spread(keep_frequent(fares, FILTER_KEYS, bound), scan=fares))
     return table.replace(with_page_distance(filtered, distances))
 
 
@@ -129,7 +130,7 @@ def far_destination_countries(
         .where(F.col("distance_km") > far_km)
         .groupBy(band.alias("band"), "country")
         .count()
-        .dropna(subset=["band"])
+        .where(present("band"))
     )
     # The list gathers one name per country, not per fare: no more than the result has to hold.
     return (
@@ -189,8 +190,7 @@ def price_distance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     scales = _distance_scales()
     points = _measured_fares(spark, data_dir).withColumns({**scales, "y": F.ln("min_price")})
     lines = points.agg(*(_fitted_line(F.col(scale), F.col("y")).alias(scale) for scale in scales))
-    by_scale = row_per_label("distance_scale", {scale: {"line": F.col(scale)} for scale in scales})
-    return lines.select(by_scale).select("distance_scale", "line.*")
+    return structs_to_rows(lines, "distance_scale")
 
 
 def _measured_fares(spark: SparkSession, data_dir: str) -> DataFrame:

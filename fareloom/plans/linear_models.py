@@ -22,14 +22,8 @@ from fareloom.models.features import (
     usable_features,
     with_split,
 )
-from fareloom.models.linear import (
-    ALPHAS,
-    HELD_OUT,
-    LeastSquares,
-    LinearModel,
-    linear_problem,
-    search_alpha,
-)
+from fareloom.models.linear.learners import ALPHAS, LeastSquares, linear_problem, search_alpha
+from fareloom.models.linear.model import HELD_OUT, LinearModel
 from fareloom.models.metrics import actual_and_predicted, exact_variance, mean_of
 from fareloom.operators.columns import literal_table, row_per_label
 from fareloom.sources.saved import SavedTable

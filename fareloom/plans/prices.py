@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import finite_or_null, fixed_decimals, is_finite, positive_log
 from fareloom.operators.boxplot import boxplots, outliers
-from fareloom.operators.frequency import (
-    FILTER_KEYS,
-    FREQUENCY_BOUND,
-    keep_frequent,
-    value_counts,
-)
+from fareloom.operators.columns import nans_to_nulls, present
+from fareloom.operators.frequency import FILTER_KEYS, FREQUENCY_BOUND, keep_frequent, value_counts
 from fareloom.operators.histogram import Axis, histograms
 from fareloom.operators.quantiles import estimate_quantiles, summarize
 from fareloom.operators.ranking import number_rows, top_k
@@ -52,7 +48,7 @@ def top_carriers_by_count(spark: SparkSession, data_dir: str, count: int = 10) -
     price = finite_or_null("min_price")
     carriers = (
         read_table(spark, data_dir, "fares")
-        .dropna(subset=["carrier_departing"])
+        .where(present("carrier_departing"))
         .groupBy("carrier_departing")
         .agg(F.count(price).alias("price_count"), F.avg(price).alias("mean_price"))
     )
@@ -68,7 +64,7 @@ def country_median_prices(
     `price_place` runs from the dearest country; `count_place` from the one with the fewest fares
     that name a departing carrier.
     """
-    fares = read_table(spark, data_dir, "fares").dropna(subset=["country"])
+    fares = read_table(spark, data_dir, "fares").where(present("country"))
     countries = (
         fares.groupBy("country")
         .agg(F.count("*").alias("fares"), F.count("carrier_departing").alias("carrier_fare_count"))
@@ -165,7 +161,7 @@ def approx_country_price_quartiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def melt_fare_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape each enriched fare into a price row and a distance row, for charts by carrier."""
-    fares = read_table(spark, data_dir, "enriched_fares")
+    fares = nans_to_nulls(read_table(spark, data_dir, "enriched_fares"))
     return fares.unpivot(
         ["fare_id", "carrier_departing"],
         ["min_price", "distance_km"],

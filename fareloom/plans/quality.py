@@ -21,6 +21,7 @@ from fareloom.operators.frequency import (
 from fareloom.operators.lookup import measure
 from fareloom.operators.quantiles import summarize
 from fareloom.operators.ranking import top_k
+from fareloom.operators.tidy import tidy_columns
 from fareloom.schemas import TIDY_COLUMNS
 from fareloom.sources.tables import read_table
 
@@ -50,18 +51,19 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         values[name] = table.unpivot([], measures, "column_name", "value")
         described += [(name, column) for column in measures]
 
+    moments = ["value_count", "mean_value", "std_value"]
     quartiles = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
     summary = summarize(stack_labelled(values, "source_table"), keys, "value", quartiles)
     return (
         literal_table(spark, described, "source_table string, column_name string")
         .join(summary, keys, "left")
-        .select(*keys, "value_count", "mean_value", "std_value", "min_value", *quartiles, "max_value")
+        .select(*keys, *moments, "min_value", *quartiles, "max_value")
         .fillna({"value_count": 0})
     )
 
 
 def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each text column of the fares: its values, distinct values and most frequent one."""
+    """Summarise each text column: how many values, how many different, and the most frequent."""
     fares = _fares(spark, data_dir)
     return profiling.describe_text(fares.select(*columns_of_type(fares, StringType)))
 
@@ -101,7 +103,7 @@ def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_fare_lookup(spark: SparkSession, data_dir: str, city: str = "Telore") -> DataFrame:
-    """Count a city's fares under all spellings that fold to `city`, and rank it among the cities."""
+    """Count a city's fares under all spellings that fold to `city`, and rank it by them."""
     spellings = value_counts(_fares(spark, data_dir), "city_name")
     folded = spellings.groupBy(ascii_fold("city_name").alias("city_name")).agg(
         F.sum("row_count").alias("fares"), F.count("*").alias("spellings")
@@ -178,7 +180,7 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, share: float = 0.
 
 
 def _fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fares").select("fare_id", *TIDY_COLUMNS)
+    return tidy_columns(read_table(spark, data_dir, "fares"))
 
 
 def _rarest(counts: DataFrame, key: str, count: int, bound: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.keys import joined_digits, only_element
 from fareloom.functions.numbers import is_positive
-from fareloom.operators.columns import all_of, row_per_label, stack_labelled
+from fareloom.operators.columns import all_of, present, row_per_label, stack_labelled
 from fareloom.operators.tidy import (
     CARRIER_COLUMNS,
     DATE_COLUMNS,
@@ -132,7 +132,7 @@ def unresolved_quote_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "raw_quotes")
         .select(*QUOTE_KEY, row_per_label("id_role", used))
         .select(*QUOTE_KEY, "id_role", F.explode("ids").alias("missing_id"))
-        .dropna(subset=["missing_id"])
+        .where(present("missing_id"))
         .join(stack_labelled(known, "id_role"), ["id_role", "missing_id"], "left_anti")
         .groupBy("id_role", "missing_id", "search_id")
         .agg(F.count_distinct("quote_id").alias("quotes"))

@@ -136,7 +136,8 @@ fetches AS (
         ) AS iata_code,
         CASE WHEN http_code = 200 AND regexp_full_match(figure, '[0-9]+(\.[0-9]+)?')
             THEN figure END::DOUBLE AS distance_km,
-        CASE WHEN http_code = 200 AND regexp_full_match(replace(figure, ',', ''), '[0-9]+(\.[0-9]+)?')
+        CASE WHEN http_code = 200
+            AND regexp_full_match(replace(figure, ',', ''), '[0-9]+(\.[0-9]+)?')
             THEN replace(figure, ',', '') END::DOUBLE AS lenient_km,
         CASE WHEN http_code = 404 THEN 'not_found'
             WHEN http_code IS DISTINCT FROM 200 THEN 'http_error'

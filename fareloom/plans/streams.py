@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import finite_or_null, is_finite
+from fareloom.operators.columns import present
 from fareloom.operators.distances import last_known_distances, with_saved_distance
 from fareloom.operators.frequency import FREQUENCY_BOUND
-from fareloom.operators.tidy import tidy_responses
+from fareloom.operators.tidy import tidy_columns, tidy_responses
 from fareloom.schemas import TIDY_COLUMNS
 from fareloom.sources.responses import parse_responses
 from fareloom.sources.tables import read_table, stream_table
@@ -45,8 +46,8 @@ def stream_distinct_fares(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each different quote once to `distinct_fares`, dropping its repeats."""
-    fares = stream_table(spark, data_dir, "fares", files_per_batch).select(*TIDY_COLUMNS)
-    distinct = first_arrivals(fares, TIDY_COLUMNS)
+    fares = tidy_columns(stream_table(spark, data_dir, "fares", files_per_batch))
+    distinct = first_arrivals(fares.drop("fare_id"), TIDY_COLUMNS)
     return append_to_table(distinct, output_folder(spark, output_dir), "distinct_fares")
 
 
@@ -61,7 +62,7 @@ def stream_enrich_fares(
     All fares go to `fares_with_distance`, under `outcome=enriched` or `outcome=set_aside`. Being
     partitions of one table, the two are committed together.
     """
-    fares = stream_table(spark, data_dir, "fares", files_per_batch).select("fare_id", *TIDY_COLUMNS)
+    fares = tidy_columns(stream_table(spark, data_dir, "fares", files_per_batch))
     joined = with_saved_distance(fares, read_table(spark, data_dir, "airport_distances"))
     outcome = F.when(F.isnull("distance_km"), "set_aside").otherwise("enriched")
     stored = append_to_table(
@@ -84,7 +85,7 @@ def stream_carrier_price_stats(
     statistics = (
         stream_table(spark, data_dir, "fares", files_per_batch)
         .select("carrier_departing", finite_or_null("min_price").alias("price"))
-        .dropna(subset=["carrier_departing"])
+        .where(present("carrier_departing"))
         .groupBy("carrier_departing")
         .agg(
             F.count("*").alias("fare_count"),
@@ -114,7 +115,7 @@ def stream_daily_country_prices(
     is_late = F.datediff(F.to_date("loaded_at"), "quote_date") > LATE_AFTER_DAYS
     days = (
         stream_table(spark, data_dir, "fares", files_per_batch)
-        .dropna(subset=keys)
+        .where(present(*keys))
         .where(is_finite("min_price"))
         .groupBy(*keys)
         .agg(

@@ -17,7 +17,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Boosting checkpoints its state many times; let Spark drop the copies nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Jobs scan the same table several times and loops repeat their plans: keep the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one session per application, a class loader per session only slows down compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",

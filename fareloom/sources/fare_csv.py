@@ -2,77 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, StringType, StructType
 
-from fareloom.functions.dates import DATE_FORMAT, parse_date
-from fareloom.functions.numbers import parse_decimal
+from fareloom.functions.dates import DATE_PATTERN
 from fareloom.operators.columns import all_of
 from fareloom.schemas import TIDY
 from fareloom.sources.saved import FileFormat
 
+# Unicode reserves this for markers that must not occur in any text.
+_NO_CHARACTER = "\uffff"
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
-    "dateFormat": DATE_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# UTF-8 with a header. Null is an empty field and empty text a pair of quotes.
+# UTF-8 with a header and yyyy-MM-dd dates. Null is an empty field and empty text a pair of quotes.
 CSV = FileFormat(
     "csv",
     # Fields may span lines, so one task reads a whole file: keep the files moderate.
     write_options={**_DIALECT, "maxRecordsPerFile": "2000000"},
-    # With its default null value Spark would read quoted empty text as null too. U+FFFF is
-    # reserved by Unicode for markers like this one.
-    read_options={**_DIALECT, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"},
+    # With its default null value, Spark would read quoted empty text as null too.
+    read_options={**_DIALECT, "multiLine": "true", "nullValue": _NO_CHARACTER, "mode": "FAILFAST"},
 )
 
 # Field values that stand for a missing value.
 NULL_TOKENS = ("", "NA", "NaN")
 
-# One field and its comma: quoted with inner quotes doubled, or bare with no quote at all.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# What a field of each type has to look like. Whether a date is a real one is checked afterwards.
+_VALUE_PATTERNS = {
+    DoubleType(): r"-?[0-9]++(?:\.[0-9]++)?",
+    BooleanType(): r"(?i:true|false)",
+    DateType(): DATE_PATTERN,
+}
+
+# Text is quoted, with inner quotes doubled, or bare, with no quote or comma at all.
+_TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of CSV files as `file_name` and `line_text`, ready for `parse_csv_lines`."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text")
-    )
+    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType = TIDY) -> DataFrame:
     """Add `is_valid` and the schema's typed columns to rows that hold a record in `line_text`.
 
     A line is valid if it is well quoted, has exactly the schema's fields, and each is a null token
-    or a value of its type. An invalid line gets nulls throughout. Spark's own CSV reader would
-    mend bad quoting and accept values such as ' 12' or '1e3' without a word.
+    or a value of its type. An invalid line gets nulls throughout. Spark's CSV parser would mend
+    bad quoting and accept ' 12' or '1e3' without a word, so it only gets lines that fit a pattern.
     """
-    record = F.concat("line_text", F.lit(","))
-    fields = F.when(
-        F.col("line_text").contains('"'), F.regexp_extract_all(record, F.lit(_NEXT_FIELD), 1)
-    ).otherwise(F.split("line_text", ","))
-    texts = {f"_text_{name}": _unquote(F.get("_fields", i)) for i, name in enumerate(schema.names)}
-    missing = {name: F.col(f"_text_{name}").isin(*NULL_TOKENS) for name in schema.names}
-    values = {
-        name: F.when(~missing[name], _typed(F.col(f"_text_{name}"), schema[name].dataType))
-        for name in schema.names
-    }
+    record_pattern = r"\A" + ",".join(_field_pattern(field.dataType) for field in schema) + r"\z"
+    as_text = ", ".join(f"`{name}` string" for name in schema.names)
+    parsed = F.from_csv("line_text", as_text, {"escape": '"', "lineSep": _NO_CHARACTER})
+    record = F.when(F.col("line_text").rlike(record_pattern), parsed)
+
+    texts = {name: F.col("_record")[name] for name in schema.names}
+    texts = {name: F.when(~text.isin(*NULL_TOKENS), text) for name, text in texts.items()}
+    typed = [field.name for field in schema if field.dataType != StringType()]
     is_valid = all_of(
-        F.size("_fields") == len(schema),
-        F.array_join("_fields", ",") == F.col("line_text"),
-        *(missing[name] | F.col(name).isNotNull() for name in schema.names),
+        F.isnotnull("_record"), *(F.isnotnull(name) | texts[name].isNull() for name in typed)
     )
     return (
-        lines.withColumn("_fields", fields)
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("is_valid", F.coalesce(is_valid, F.lit(False)))
+        lines.withColumn("_record", F.explode(F.array(record)))
+        .withColumns({one.name: texts[one.name].try_cast(one.dataType) for one in schema})
+        .withColumn("is_valid", is_valid)
         .select(
             *lines.columns,
             "is_valid",
@@ -81,20 +81,8 @@ def parse_csv_lines(lines: DataFrame, schema: StructType = TIDY) -> DataFrame:
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _typed(text: Column, data_type: DataType) -> Column:
-    """The text as a value of the type, or null if it is not one."""
-    match data_type:
-        case StringType():
-            return text
-        case DoubleType():
-            return parse_decimal(text, signed=True)
-        case DateType():
-            return parse_date(text)
-        case BooleanType():
-            return F.when(text.rlike(r"(?i)\A(true|false)\z"), text.try_cast("boolean"))
-    raise TypeError(f"CSV fields of type {data_type.simpleString()} are not supported.")
+def _field_pattern(data_type: DataType) -> str:
+    if data_type == StringType():
+        return _TEXT_FIELD
+    value = "|".join([_VALUE_PATTERNS[data_type], *NULL_TOKENS])
+    return f'(?:{value}|"(?:{value})")'

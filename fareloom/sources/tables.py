@@ -7,29 +7,29 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.operators.columns import nans_to_nulls, require_columns
+from fareloom.operators.columns import require_columns
 from fareloom.schemas import TABLES
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, required: Collection[str] = ()
 ) -> DataFrame:
-    """Read a table with its declared schema. NaN becomes null, the one form of "missing".
+    """Read a table with its declared schema.
 
     A column that the files lack reads as null, unless it is `required`: then that is an error.
     """
     path = posixpath.join(data_dir, f"{name}.parquet")
     if required:
         require_columns(spark.read.parquet(path), required)
-    return nans_to_nulls(spark.read.schema(TABLES[name]).parquet(path))
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of the files that land in it, otherwise like `read_table`."""
+    """Read a table, with its declared schema, as a stream of the files that land in it."""
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; as a one-name glob it may be a single file too.
-    return nans_to_nulls(reader.parquet(posixpath.join(data_dir, f"{{{name}.parquet}}")))
+    return reader.parquet(posixpath.join(data_dir, f"{{{name}.parquet}}"))

@@ -7,6 +7,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType
+
+from fareloom.operators.columns import columns_of_type, map_columns
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,4 +27,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
+    # The state compares keys bit by bit; adding zero turns -0.0 into the 0.0 that it equals.
+    doubles = columns_of_type(stream.select(*keys), DoubleType)
+    stream = map_columns(stream, doubles, lambda number: number + 0.0)
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)

@@ -10,8 +10,12 @@ from fareloom import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "4"}
-    session = build_session("fareloom tests", os.cpu_count(), settings)
+    settings = {
+        "spark.driver.memory": "6g",
+        # Nothing here runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("fareloom tests", 4, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

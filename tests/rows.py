@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 START = datetime(2020, 4, 25)
 SEARCH = "https://fares.example/browse/QVH/anywhere/2020-07-01/2020-07-08"
 
-ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 10_000.0, 15_000.0, 500_000.0]
+ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 10_000.0, 15_000.0, 500_000.0]
 ODD_NAMES = [
     None,
     "",
@@ -19,7 +19,7 @@ ODD_NAMES = [
     " Telore ",
     "TELORE",
     "Téloré",
-    "Téloré",
+    "Te\u0301lore\u0301",
     "Oﬁrrel",
     "Łumbrów",
     "Бреск",
@@ -108,6 +108,10 @@ def page(fetch_id, code, heading, **changes):
     } | changes
 
 
+def saved_distance(code, distance_km, hours=0):
+    return {"iata_code": code, "distance_km": distance_km, "saved_at": at(hours)}
+
+
 def raw_quote(search_id, quote_id, **changes):
     return {
         "search_id": search_id,
@@ -183,17 +187,14 @@ def odd_tables():
             for carrier_id, name in [(1, "heroka"), (1, "Heroka Wings"), (2, None), (5, None)]
         ],
         "airport_distances": [
-            {"iata_code": code, "distance_km": km, "saved_at": at(hours)}
-            for code, km, hours in [
-                ("AAA", 600.0, 0),
-                ("aaa", 0.1 + 0.2, 0),
-                ("BBB", math.nan, 900),
-                ("CCC", 4200.0, 900),
-                ("DDD", 0.0, 0),
-                ("FFF", math.inf, 0),
-                (' "G"\n', None, 0),
-                ("", 1e21, 0),
-            ]
+            saved_distance("AAA", 600.0),
+            saved_distance("aaa", 0.1 + 0.2),
+            saved_distance("BBB", math.nan, hours=900),
+            saved_distance("CCC", 4200.0, hours=900),
+            saved_distance("DDD", 0.0),
+            saved_distance("FFF", math.inf),
+            saved_distance(' "G"\n', None),
+            saved_distance("", 1e21),
         ],
     }
 
@@ -270,7 +271,8 @@ def _odd_raw_quotes():
 
 
 def _odd_csv_lines():
-    fields = "12.5,True,2020-04-20,2020-07-01,2020-07-08,Telore,Kirutho,AAA,Heroka,Heroka".split(",")
+    valid_line = "12.5,True,2020-04-20,2020-07-01,2020-07-08,Telore,Kirutho,AAA,Heroka,Heroka"
+    fields = valid_line.split(",")
     variants = {
         0: ["", "NA", '"NaN"', "-3", '"4.0"', "1e3", " 1", ".5", "5.", "+1", "nan", "min_price"],
         1: ["FALSE", "tRuE", "yes", "1", " true"],
@@ -278,7 +280,7 @@ def _odd_csv_lines():
         5: ['"a, ""b"""', '""', '""""', " padded ", 'bare"quote', '"open', '"a"b', ' "a"', "a,b"],
         9: ["", '"' + 'x""' * 5000 + '"', "back\\", '"unclosed'],
     }
-    texts = ["header", "", " ", ",".join(fields[1:]), "," * 9, *[",".join(fields)] * 2]
+    texts = ["header", "", " ", ",".join(fields[1:]), "," * 9, valid_line, valid_line]
     for index, values in variants.items():
         texts += [",".join([*fields[:index], value, *fields[index + 1 :]]) for value in values]
     return [

@@ -1,6 +1,9 @@
 """Every job that has an SQL statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from fareloom import limits
 from fareloom.cli import jobs
@@ -36,19 +39,22 @@ def check(spark, job, data_dir):
     assert_same_rows(job(spark, data_dir), run_sql(sql_of(job), data_dir))
 
 
-@for_each(STATED_JOBS)
-def test_on_sample_tables(spark, job, sample_dir):
-    check(spark, job, sample_dir)
-
-
-@for_each(STATED_JOBS)
-def test_on_odd_rows(spark, job, odd_dir):
-    check(spark, job, odd_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one folder, run side by side since each mostly waits."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.name for item in request.session.items}
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(inheritable_thread_target(spark)(check), spark, job, data_dir)
+            for job in STATED_JOBS
+            if f"test_job_matches_its_sql[{request.param}-{job.__name__}]" in selected
+        }
 
 
 @for_each(STATED_JOBS)
-def test_on_empty_tables(spark, job, empty_dir):
-    check(spark, job, empty_dir)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 @for_each(
@@ -74,7 +80,9 @@ def test_when_nothing_fits_a_size_limit(spark, configure, job, odd_dir):
     check(spark, job, odd_dir)
 
 
-@for_each([archives.upsert_latest_fares, archives.union_fare_archives, features.build_fare_features])
+@for_each(
+    [archives.upsert_latest_fares, archives.union_fare_archives, features.build_fare_features]
+)
 def test_in_another_time_zone_without_ansi_mode(spark, configure, job, odd_dir):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": False})
     check(spark, job, odd_dir)

@@ -6,8 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fareloom.models.features import CATEGORIES, LABEL, NUMERIC_FEATURES
-from fareloom.models.linear import ALPHAS
+from fareloom import limits
+from fareloom.models.features import CATEGORIES, LABEL, NUMERIC_FEATURES, read_enriched_fares
+from fareloom.models.linear.cross_products import CrossProducts
+from fareloom.models.linear.iterative import IterativeFits
+from fareloom.models.linear.learners import ALPHAS, linear_problem
+from fareloom.models.linear.model import HELD_OUT
+from fareloom.models.selection import Experiment
 from fareloom.plans import linear_models
 from fareloom.plans.shared_sql import FEATURES_SQL
 from fareloom.sources.saved import SavedTable
@@ -130,4 +135,19 @@ def test_constant_features_leave_the_mean(spark, tmp_path):
     fares = [fare(number, min_price=float(number), distance_km=1234.567) for number in range(1, 30)]
     found = linear_models.linear_price_model(spark, land(tmp_path, "enriched_fares", fares))
     found = found.toPandas()
-    np.testing.assert_allclose(found["predicted"], found["actual"][found["split"] == "train"].mean())
+    np.testing.assert_allclose(found["predicted"], found.query("split == 'train'")["actual"].mean())
+
+
+def test_a_design_over_the_width_limit_gets_the_same_fits(spark, configure, tmp_path):
+    configure({limits.CROSS_PRODUCT_FEATURES.key: 5})
+    design = Design.of(land(tmp_path, "enriched_fares", priced_fares(500)))
+    experiment = Experiment.of(read_enriched_fares(spark, design.data_dir))
+    iterative = linear_problem(experiment.rows, experiment.layout)
+    exact = CrossProducts(experiment.rows, experiment.layout)
+
+    def held_out_scores(problem):
+        models = [problem.least_squares([0, 1, 2], ["direct"]), *problem.lasso([2, 3, 4], [0.01])]
+        return [problem.score(model, [HELD_OUT]) for model in models]
+
+    assert isinstance(iterative, IterativeFits)
+    np.testing.assert_allclose(held_out_scores(iterative), held_out_scores(exact), rtol=2e-3)

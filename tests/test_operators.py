@@ -72,10 +72,11 @@ def test_summarize_is_exact_for_any_spread_of_values(spark, configure, sort_rows
 @pytest.mark.parametrize("sort_rows", [limits.SORT_ROWS.default, 40])
 def test_number_rows_counts_through_each_group(spark, configure, sort_rows):
     configure({limits.SORT_ROWS.key: sort_rows})
-    rows = [(group, value) for group, size in {"hot": 300, "small": 3}.items() for value in range(size)]
+    sizes = {"hot": 300, "small": 3}
+    rows = [(group, value) for group, size in sizes.items() for value in range(size)]
     table = literal_table(spark, random.Random(1).sample(rows, len(rows)), "name string, value int")
     numbered = number_rows(table, {"up": [F.asc("value")], "down": [F.desc("value")]}, ["name"])
-    expected = [(name, n, n + 1, (300 if name == "hot" else 3) - n) for name, n in rows]
+    expected = [(name, n, n + 1, sizes[name] - n) for name, n in rows]
     assert sorted(tuples(numbered)) == expected
 
 

@@ -15,12 +15,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fareloom.operators.columns import literal_table
+from fareloom.operators.tidy import tidy_responses
 from fareloom.plans import archives, collection, distances, features
 from fareloom.schemas import TIDY_COLUMNS
-from fareloom.sources.fare_csv import CSV
+from fareloom.sources.fare_csv import CSV, parse_csv_lines, read_csv_lines
+from fareloom.sources.responses import parse_responses, read_response_files
 from fareloom.sources.saved import SavedTable
 from fareloom.sources.workspace import output_folder, shared_folder
-from tests.rows import ODD_NAMES, SEARCH, at, body, fare, page, quote, response
+from tests.rows import ODD_NAMES, SEARCH, body, fare, page, quote, response, saved_distance
 from tests.support import frame, land, tuples
 
 
@@ -79,7 +81,8 @@ def test_a_failed_save_leaves_the_earlier_table_readable(spark, out):
 
 
 def test_csv_round_trip_loses_nothing(spark, out):
-    texts = [*ODD_NAMES, '"', '""', "\r", "\n", "a\rb", "\\", '\\"', "\x00", "\ufeffa", "null", "\\N"]
+    texts = [*ODD_NAMES, '"', '""', "\r", "\n", "a\rb", "\\", '\\"']
+    texts += ["\x00", "\ufeffa", "null", "\\N"]
     numbers = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, math.inf, -math.inf, None]
     rows = [(text, numbers[n % 6], date(1 + n * 300, 2, 28), text) for n, text in enumerate(texts)]
     rows.append((None, None, None, None))
@@ -139,7 +142,7 @@ def test_merging_carriers_again_keeps_them(spark, tmp_path, out):
 
 
 def test_merging_distances_again_keeps_them(spark, tmp_path, out):
-    land(tmp_path, "airport_distances", [{"iata_code": "AAA", "distance_km": 1.0, "saved_at": at(0)}])
+    land(tmp_path, "airport_distances", [saved_distance("AAA", 1.0)])
     pages = [page(1, "aaa", "/ 2 km"), page(2, "aaa", "", http_code=500), page(3, "bbb", "/ 3 km")]
     data_dir = land(tmp_path, "distance_pages", pages)
     first, second = (tuples(distances.upsert_airport_distances(spark, data_dir, out)) for _ in "12")
@@ -195,6 +198,24 @@ def test_enrichment_replaces_the_filtered_table(spark, tmp_path, out, saved_csv)
         assert (record["fare_id"], record["distance_km"]) == ("1", "2.5")
 
 
+def test_landed_json_files_read_as_responses(spark, tmp_path):
+    (tmp_path / "first.json").write_text(json.dumps(json.loads(body(quote(7.0))), indent=2))
+    (tmp_path / "cut-off.json").write_text(body(quote(8.0))[:-1])
+    landed = read_response_files(spark, str(tmp_path))
+    assert landed.dtypes == frame(spark, "fare_responses", []).dtypes
+    fares = tidy_responses(parse_responses(landed))
+    assert tuples(fares.select("min_price", "city_name")) == [(7.0, "Telore")]
+
+
+def test_the_strict_loader_reads_what_was_saved(spark, out):
+    names = [name for name in ODD_NAMES if name not in (None, "", "NA") and "\n" not in name]
+    fares = frame(spark, "fares", [fare(1, city_name=name) for name in names]).select(*TIDY_COLUMNS)
+    table = SavedTable(spark, out, "fares", CSV)
+    table.replace(fares)
+    loaded = parse_csv_lines(read_csv_lines(spark, table.current_path())).where("is_valid")
+    assert tuples(loaded.select(*TIDY_COLUMNS)) == tuples(fares)
+
+
 def test_features_need_their_input_columns(spark, tmp_path):
     fares = frame(spark, "enriched_fares", [fare(1)]).drop("quote_date")
     fares.write.parquet(str(tmp_path / "enriched_fares.parquet"))

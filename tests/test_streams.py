@@ -6,7 +6,7 @@ import pytest
 
 from fareloom.cli import jobs
 from fareloom.plans import streams
-from tests.rows import at, fare, odd_tables
+from tests.rows import fare, odd_tables, saved_distance
 from tests.support import assert_same_rows, land, run_sql, sql_of, tuples
 
 STREAM_JOBS = [job for job in jobs().values() if job.__module__ == streams.__name__]
@@ -42,7 +42,7 @@ def test_resuming_after_a_crash_neither_loses_nor_doubles(spark, job, tmp_path):
 
 
 def test_fares_without_a_distance_are_set_aside(spark, tmp_path):
-    land(tmp_path, "airport_distances", [{"iata_code": "AAA", "distance_km": 1.0, "saved_at": at(0)}])
+    land(tmp_path, "airport_distances", [saved_distance("AAA", 1.0)])
     land(tmp_path, "fares", [fare(1), fare(2, iata_code="aaa"), fare(3, iata_code=None)])
     streams.stream_enrich_fares(spark, str(tmp_path), str(tmp_path / "out"))
     stored = spark.read.parquet(str(tmp_path / "out" / "fares_with_distance"))
