@@ -31,4 +31,4 @@ DICTIONARY_ENTRIES = Limit("spark.fareloom.dictionaryEntries", 200_000)
 SHARD_ROWS = Limit("spark.fareloom.shardRows", 100_000)
 
 # The most features for which a linear model is solved from its matrix of cross products.
-CROSS_PRODUCT_FEATURES = Limit("spark.fareloom.crossProductFeatures", 4096)
+CROSS_PRODUCT_FEATURES = Limit("spark.fareloom.crossProductFeatures", 2500)

@@ -23,7 +23,6 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -39,4 +38,6 @@ def build_session(
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        # Quicker than TCP, but a cluster's work folders may have paths too long for a socket.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map=dict(settings or {})).getOrCreate()
