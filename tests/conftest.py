@@ -11,6 +11,8 @@ from fareloom import build_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        # As on a cluster, a task that fails gets another attempt.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "6g",
         # Nothing here runs long enough to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -118,6 +119,19 @@ def test_measure_counts_the_bytes_of_long_text(spark):
     assert 10_000 < measured.byte_count < 11_000
 
 
+def test_tasks_that_die_midway_change_no_result(spark):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This failure is made up for the test.")
+
+    rows = spark.range(0, 30_001, 1, 2).withColumn("name", F.lit("all"))
+    flaky = rows.mapInArrow(die_at_first_attempt, rows.schema)
+    assert measure(flaky).row_count == 30_001
+    summary = summarize(flaky, ["name"], "id").select("value_count", "q1", "median")
+    assert tuples(summary) == [(30_001, 7500.0, 15_000.0)]
+
+
 def test_a_lookup_is_broadcast_only_while_it_fits_and_hot_keys_are_split_beyond(spark, configure):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     rows = checkpoint(spark.range(0, 90_000, 1, 8).select(key, F.xxhash64("id").alias("payload")))
