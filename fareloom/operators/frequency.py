@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.operators.columns import present
-from fareloom.operators.lookup import join_lookup
+from fareloom.operators.lookup import Measured, measure
 
 # A country or carrier is frequent if it has more fares than this. Exactly this many is too few.
 FREQUENCY_BOUND = 50
@@ -37,10 +37,18 @@ def filters_passed(rows: DataFrame, keys: Sequence[str], bound: int = FREQUENCY_
     return counts
 
 
+def frequent_combinations(
+    rows: DataFrame, keys: Sequence[str], bound: int = FREQUENCY_BOUND
+) -> Measured:
+    """The combinations of the keys that pass all the chained filters, with their `row_count`."""
+    counts = filters_passed(rows, keys, bound)
+    return measure(counts.where(F.col("passed") == len(keys)).drop("passed"))
+
+
 def keep_frequent(rows: DataFrame, keys: Sequence[str], bound: int = FREQUENCY_BOUND) -> DataFrame:
     """The rows that pass the chained frequency filters on all the keys, in their order."""
-    kept = filters_passed(rows, keys, bound).where(F.col("passed") == len(keys)).select(*keys)
-    return join_lookup(rows, kept, list(keys), "left_semi").select(*rows.columns)
+    kept = frequent_combinations(rows, keys, bound)
+    return rows.join(kept.for_join(), list(keys), "left_semi").select(*rows.columns)
 
 
 def counts_among_frequent(

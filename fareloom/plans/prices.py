@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from fareloom.functions.numbers import finite_or_null, fixed_decimals, is_finite, positive_log
 from fareloom.operators.boxplot import boxplots, outliers
 from fareloom.operators.columns import nans_to_nulls, present
-from fareloom.operators.frequency import FILTER_KEYS, FREQUENCY_BOUND, keep_frequent, value_counts
+from fareloom.operators.frequency import (
+    FILTER_KEYS,
+    FREQUENCY_BOUND,
+    frequent_combinations,
+    keep_frequent,
+)
 from fareloom.operators.histogram import Axis, histograms
 from fareloom.operators.quantiles import estimate_quantiles, summarize
 from fareloom.operators.ranking import number_rows, top_k
@@ -80,9 +85,11 @@ def carrier_median_prices(
 
     `price_place` runs from the dearest carrier; `count_place` from the one with the fewest fares.
     """
-    fares = _frequent_fares(spark, data_dir, bound)
-    carriers = value_counts(fares, "carrier_departing").withColumnRenamed("row_count", "fare_count")
-    return _median_chart(fares, carriers, "carrier_departing", "fare_count")
+    fares = read_table(spark, data_dir, "fares")
+    pairs = frequent_combinations(fares, FILTER_KEYS, bound)
+    carriers = pairs.table.groupBy("carrier_departing").agg(F.sum("row_count").alias("fare_count"))
+    kept = fares.join(pairs.for_join(), list(FILTER_KEYS), "left_semi")
+    return _median_chart(kept, carriers, "carrier_departing", "fare_count")
 
 
 def carrier_median_benchmark(

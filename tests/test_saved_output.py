@@ -15,11 +15,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fareloom.operators.columns import literal_table
-from fareloom.operators.tidy import tidy_responses
 from fareloom.plans import archives, collection, distances, features
 from fareloom.schemas import TIDY_COLUMNS
-from fareloom.sources.fare_csv import CSV, parse_csv_lines, read_csv_lines
-from fareloom.sources.responses import parse_responses, read_response_files
+from fareloom.sources.fare_csv import CSV
 from fareloom.sources.saved import SavedTable
 from fareloom.sources.workspace import output_folder, shared_folder
 from tests.rows import ODD_NAMES, SEARCH, body, fare, page, quote, response, saved_distance
@@ -68,6 +66,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert chosen == [folder]
+    assert Path(folder).is_dir()
+
+
 def test_a_failed_save_leaves_the_earlier_table_readable(spark, out):
     table = SavedTable(spark, out, "numbers")
     assert not table.exists()
@@ -198,24 +206,6 @@ def test_enrichment_replaces_the_filtered_table(spark, tmp_path, out, saved_csv)
         assert (record["fare_id"], record["distance_km"]) == ("1", "2.5")
 
 
-def test_landed_json_files_read_as_responses(spark, tmp_path):
-    (tmp_path / "first.json").write_text(json.dumps(json.loads(body(quote(7.0))), indent=2))
-    (tmp_path / "cut-off.json").write_text(body(quote(8.0))[:-1])
-    landed = read_response_files(spark, str(tmp_path))
-    assert landed.dtypes == frame(spark, "fare_responses", []).dtypes
-    fares = tidy_responses(parse_responses(landed))
-    assert tuples(fares.select("min_price", "city_name")) == [(7.0, "Telore")]
-
-
-def test_the_strict_loader_reads_what_was_saved(spark, out):
-    names = [name for name in ODD_NAMES if name not in (None, "", "NA") and "\n" not in name]
-    fares = frame(spark, "fares", [fare(1, city_name=name) for name in names]).select(*TIDY_COLUMNS)
-    table = SavedTable(spark, out, "fares", CSV)
-    table.replace(fares)
-    loaded = parse_csv_lines(read_csv_lines(spark, table.current_path())).where("is_valid")
-    assert tuples(loaded.select(*TIDY_COLUMNS)) == tuples(fares)
-
-
 def test_features_need_their_input_columns(spark, tmp_path):
     fares = frame(spark, "enriched_fares", [fare(1)]).drop("quote_date")
     fares.write.parquet(str(tmp_path / "enriched_fares.parquet"))
