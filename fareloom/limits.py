@@ -21,7 +21,7 @@ class Limit:
 # A measured lookup up to this many bytes is broadcast; a larger one is joined by shuffle.
 BROADCAST_BYTES = Limit("spark.fareloom.broadcastBytes", 64 * 1024 * 1024)
 
-# The most rows of one ranking or one quantile range that a single task is asked to sort.
+# The most rows of one ranking, quantile range or join key that a single task is asked to sort.
 SORT_ROWS = Limit("spark.fareloom.sortRows", 1_000_000)
 
 # The most entries in one JSON dictionary; a larger lookup is saved as several.

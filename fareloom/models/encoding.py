@@ -7,6 +7,7 @@ a null and a value that was never seen all have code 0, which sets no indicator.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -58,34 +59,35 @@ class Encoding:
     layout: Layout
 
     @classmethod
-    def learn(cls, features: DataFrame) -> Encoding:
-        return cls.of_levels(learn_levels(features))
+    def learn(cls, features: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> Encoding:
+        return cls.of_levels(learn_levels(features), numeric)
 
     @classmethod
-    def of_levels(cls, levels: DataFrame) -> Encoding:
+    def of_levels(cls, levels: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> Encoding:
         """The encoding for a result of `learn_levels`, such as one saved with a model."""
         has_indicator = ~F.col("is_base")
         counts = {one: F.count_if(has_indicator & (F.col("category") == one)) for one in CATEGORIES}
         measured = measure(levels, **counts)
-        return cls(measured, Layout(tuple(measured.statistics[one] for one in CATEGORIES)))
+        indicator_counts = tuple(measured.statistics[one] for one in CATEGORIES)
+        return cls(measured, Layout(indicator_counts, tuple(numeric)))
 
     def encode(self, features: DataFrame) -> DataFrame:
         """Add the code of each category."""
-        levels = self.levels.for_join()
         encoded = features
         for category, code in zip(CATEGORIES, CODE_COLUMNS, strict=True):
-            numbers = levels.where(F.col("category") == category).select("level", "level_number")
-            encoded = encoded.join(numbers.toDF(category, code), category, "left")
+            columns = F.col("level").alias(category), F.col("level_number").alias(code)
+            numbers = self.levels.part(F.col("category") == category, *columns)
+            encoded = numbers.join_to(encoded, [category], "left")
         return encoded.select(*features.columns, *CODE_COLUMNS).fillna(0, list(CODE_COLUMNS))
 
     def name_positions(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column `name` with the name of the feature at each row's `position`."""
         offsets = constant(dict(zip(CATEGORIES, self.layout.offsets)), "map<string,int>")
-        position = offsets[F.col("category")] + F.col("level_number")
-        indicators = self.levels.for_join().where(~F.col("is_base"))
-        names = indicators.select(position.alias("position"), F.col("indicator_name").alias(name))
+        position = (offsets[F.col("category")] + F.col("level_number")).alias("position")
+        names = self.levels.part(~F.col("is_base"), position, F.col("indicator_name").alias(name))
         numeric_name = F.get(constant(self.layout.numeric, "array<string>"), "position")
-        return rows.join(names, "position", "left").withColumn(name, F.coalesce(numeric_name, name))
+        named = names.join_to(rows, ["position"], "left")
+        return named.withColumn(name, F.coalesce(numeric_name, name))
 
 
 def learn_levels(features: DataFrame) -> DataFrame:

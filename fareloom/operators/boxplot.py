@@ -61,4 +61,4 @@ def _with_fences(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
         (F.col("q1") - reach).alias("fence_low"),
         (F.col("q3") + reach).alias("fence_high"),
     )
-    return join_lookup(rows.where(is_finite(column)), fences, list(keys))
+    return join_lookup(rows.where(is_finite(column)), fences, keys)

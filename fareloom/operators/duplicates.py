@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.operators.columns import all_of
 from fareloom.operators.lookup import join_lookup
 
 
@@ -31,14 +30,13 @@ def later_copies(rows: DataFrame, content: Sequence[str], id_column: str) -> Dat
     A window over the content would send all copies to one task. Here they are counted where they
     lie, and only the contents that repeat are joined back.
     """
+    # Within a struct, unlike between join keys, null equals null.
+    as_one_key = F.struct(*content).alias("_content")
     repeated = (
-        rows.groupBy(*(F.col(name).alias(f"_same_{name}") for name in content))
+        rows.groupBy(*content)
         .agg(F.min(id_column).alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
+        .select(as_one_key, "first_id", "copies")
     )
-    same_content = all_of(*(F.col(name).eqNullSafe(F.col(f"_same_{name}")) for name in content))
-    return (
-        join_lookup(rows, repeated, same_content)
-        .where(F.col(id_column) != F.col("first_id"))
-        .select(id_column, "first_id", "copies")
-    )
+    copies = join_lookup(rows.select(id_column, as_one_key), repeated, ["_content"])
+    return copies.where(F.col(id_column) != F.col("first_id")).drop("_content")

@@ -48,7 +48,7 @@ def frequent_combinations(
 def keep_frequent(rows: DataFrame, keys: Sequence[str], bound: int = FREQUENCY_BOUND) -> DataFrame:
     """The rows that pass the chained frequency filters on all the keys, in their order."""
     kept = frequent_combinations(rows, keys, bound)
-    return rows.join(kept.for_join(), list(keys), "left_semi").select(*rows.columns)
+    return kept.join_to(rows, keys, "left_semi").select(*rows.columns)
 
 
 def counts_among_frequent(

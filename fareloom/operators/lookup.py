@@ -1,4 +1,4 @@
-"""Joining a large table to one derived from it, whose size is not known until it is computed.
+"""Joining a large table to a lookup whose size is not known until it is computed.
 
 Spark estimates an aggregate's size from its input, so it would shuffle the whole large table
 before finding that the other side has a hundred rows. Measuring that side first avoids the
@@ -8,7 +8,7 @@ shuffle when it is small, and avoids a broadcast that would not fit when it is n
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,24 +21,36 @@ from fareloom.sources.workspace import checkpoint
 
 _BYTES_PER_FIELD = 16
 
+# Hot keys are found in a sample that has this many rows for each task's worth of the table.
+_SAMPLE_ROWS_PER_TASK = 100
+# The bound on the broadcast list of hot keys. Any key beyond it has under 1/100,000 of the rows.
+_MOST_HOT_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table with its exact row count, its size and any further statistics."""
+    """A checkpointed table with its row count, its size and any further statistics."""
 
     table: DataFrame
     row_count: int
     byte_count: int
     statistics: Mapping[str, Any]
 
-    def for_join(self) -> DataFrame:
-        """The table, marked for broadcast if it fits `limits.BROADCAST_BYTES`.
+    def part(self, condition: Column, *columns: Column | str) -> Measured:
+        """Some rows and columns of the table, for which its count and size are upper bounds."""
+        return replace(self, table=self.table.where(condition).select(*columns))
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of the rows to this table.
 
-        Beyond that it is marked for a sort-merge join. Both sides of that join come straight from
-        a shuffle, which is the shape in which adaptive execution splits the partition of a hot key.
+        The table is broadcast if it fits `limits.BROADCAST_BYTES`. Beyond that both sides are
+        shuffled, and unless the rows are a stream, those of hot keys are dealt over several tasks.
         """
-        fits = self.byte_count <= limits.BROADCAST_BYTES.of(self.table.sparkSession)
-        return self.table.hint("broadcast" if fits else "merge")
+        if self.byte_count <= limits.BROADCAST_BYTES.of(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        if rows.isStreaming:
+            return rows.join(self.table, list(keys), how)
+        return _salted_join(rows, self.table, keys, how)
 
 
 def measure(rows: DataFrame, **statistics: Column) -> Measured:
@@ -56,10 +68,41 @@ def measure(rows: DataFrame, **statistics: Column) -> Measured:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join the rows to a derived table: by broadcast if it measures small, else by shuffle."""
-    return rows.join(measure(lookup).for_join(), on, how)
+    """Measure a derived table and join the rows to it; see `Measured.join_to`."""
+    return measure(lookup).join_to(rows, keys, how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join in which a key gets one salt value for every task's worth of its rows.
+
+    Adaptive execution alone is not enough: it goes by bytes, and copies of one row compress so
+    well that a third of the table can pass for an ordinary partition. The sample decides only how
+    the rows are dealt; every row is joined, and exactly once.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    share = min(1.0, _SAMPLE_ROWS_PER_TASK / limits.SORT_ROWS.of(rows.sparkSession))
+    hot_keys = checkpoint(
+        rows.select(key_hash.alias("_hash"))
+        .sample(share, seed=0)
+        .groupBy("_hash")
+        .agg(F.ceil(F.count("*") / _SAMPLE_ROWS_PER_TASK).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(_MOST_HOT_KEYS)
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash).join(F.broadcast(hot_keys), "_hash", "left")
+        return marked.select("_hash", *side.columns, salt.alias("_salt"))
+
+    # Copies cannot be told apart by their values. Their partition can, and is the same on a retry.
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # With the hash in front, the sort rarely has to compare the keys themselves.
+    return dealt.join(copied.hint("merge"), ["_hash", "_salt", *keys], how).drop("_hash", "_salt")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

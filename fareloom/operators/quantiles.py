@@ -6,7 +6,7 @@ the values stay where they are and only counts move:
 1. Count each group's values in narrow logarithmic bands. Running totals give every band's ranks.
 2. Keep the few bands that hold a wanted rank. A rank at either end of a band is already known.
 3. While such a range is too large to sort, cut it into equal slices and count again.
-4. Count the distinct values of the remaining ranges, and read off the wanted ranks.
+4. Sort the values of the remaining small ranges, and read off the wanted ranks.
 
 That is two scans for most tables; each further scan narrows the ranges a thousandfold.
 """
@@ -101,13 +101,13 @@ def _ranges_around(
         yield wanted.table
         if wanted.statistics["widest"] is None:
             return
-        unsettled = wanted.for_join().where(hides_rank)
-        inside = values.join(unsettled, [*keys, "_band"]).where(F.col("_value").between(low, high))
+        unsettled = wanted.part(hides_rank, *keys, "_band", "value_count", first, last, low, high)
+        in_band = unsettled.join_to(values, [*keys, "_band"])
+        inside = in_band.where(F.col("_value").between(low, high))
         if wanted.statistics["widest"] < sort_rows:
-            yield _subranges(inside, keys, F.col("_value")).where(holds_rank)
+            yield _single_values(inside, keys).where(holds_rank)
             return
-        equal_slice = F.floor((F.col("_value") - low) / (high - low) * _SLICES_PER_RANGE)
-        ranges = _subranges(inside, keys, equal_slice)
+        ranges = _slices(inside, keys)
 
 
 def _bands(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,17 +140,28 @@ def _bands(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _subranges(inside: DataFrame, keys: Sequence[str], piece: Column) -> DataFrame:
-    """Cut each range into the pieces that `piece`, which must rise with the value, tells apart."""
+def _slices(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each range into slices of equal width. Its two ends always fall into different ones."""
+    share = (F.col("_value") - F.col("_low")) / (F.col("_high") - F.col("_low"))
     parent = [*keys, "_band", "value_count"]
-    pieces = inside.groupBy(*parent, F.col("_first").alias("_start"), piece.alias("_piece"))
-    so_far = Window.partitionBy(*keys, "_start").orderBy("_piece")
+    slices = inside.groupBy(
+        *parent, F.col("_first").alias("_start"), F.floor(share * _SLICES_PER_RANGE).alias("_slice")
+    )
+    so_far = Window.partitionBy(*keys, "_start").orderBy("_slice")
     end = F.col("_start") + F.sum("_size").over(so_far)
-    return pieces.agg(*_extent()).select(
+    return slices.agg(*_extent()).select(
         *parent, "_low", "_high", (end - F.col("_size")).alias("_first"), (end - 1).alias("_last")
     )
 
 
+def _single_values(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort ranges that are known to be small, and make each of their values a range of its own."""
+    in_order = Window.partitionBy(*keys, "_first").orderBy("_value")
+    ranked = inside.withColumn("_rank", F.col("_first") + F.row_number().over(in_order) - 1)
+    bounds = {"_low": "_value", "_high": "_value", "_first": "_rank", "_last": "_rank"}
+    return ranked.select(*keys, "value_count", *(F.col(v).alias(k) for k, v in bounds.items()))
+
+
 def _extent() -> list[Column]:
     return [
         F.count("*").alias("_size"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions import ColumnOrName
 from fareloom.functions.dates import leading_date
 from fareloom.functions.keys import first_index, only_element
 from fareloom.functions.text import ascii_fold
@@ -13,8 +16,10 @@ from fareloom.operators.columns import (
     drop_columns,
     map_columns,
     nans_to_nulls,
+    present,
     rename_columns,
 )
+from fareloom.operators.lookup import join_lookup, measure
 from fareloom.schemas import TIDY_COLUMNS
 from fareloom.sources.responses import flat_quotes
 
@@ -32,6 +37,9 @@ CARRIER_COLUMNS = {"outbound": "carrier_departing", "inbound": "carrier_arriving
 
 FOLDED_COLUMNS = ("city_name", "country")
 
+# How a list of carrier ids becomes one key: `only_element`, or `joined_digits` for older archives.
+KeyRule = Callable[[ColumnOrName], Column]
+
 
 def tidy_columns(fares: DataFrame) -> DataFrame:
     """The stored fares' `fare_id` and ten tidy columns, with null as the one form of "missing"."""
@@ -44,10 +52,10 @@ def with_dates(quotes: DataFrame) -> DataFrame:
     return rename_columns(dated, DATE_COLUMNS)
 
 
-def with_carrier_keys(quotes: DataFrame) -> DataFrame:
-    """Replace each leg's list of carrier ids by `<leg>_key`: its id if it has exactly one."""
+def with_carrier_keys(quotes: DataFrame, key_of: KeyRule = only_element) -> DataFrame:
+    """Replace each leg's list of carrier ids by `<leg>_key`: by default its only id, if any."""
     lists = {f"{leg}_key": f"{leg}_carrier_ids" for leg in CARRIER_COLUMNS}
-    keyed = quotes.withColumns({key: only_element(ids) for key, ids in lists.items()})
+    keyed = quotes.withColumns({key: key_of(ids) for key, ids in lists.items()})
     return drop_columns(keyed, *lists.values())
 
 
@@ -72,19 +80,21 @@ def one_row_per_carrier(carriers: DataFrame) -> DataFrame:
 
 def with_carrier_names(quotes: DataFrame, carriers: DataFrame) -> DataFrame:
     """Name the carrier of `outbound_key` and of `inbound_key`; an unknown one is null."""
-    names = one_row_per_carrier(carriers)
+    names = measure(one_row_per_carrier(carriers))
     for leg, column in CARRIER_COLUMNS.items():
-        quotes = quotes.join(names.toDF(f"{leg}_key", column), f"{leg}_key", "left")
+        role = F.col("carrier_id").alias(f"{leg}_key"), F.col("carrier_name").alias(column)
+        quotes = names.part(present("carrier_name"), *role).join_to(quotes, [f"{leg}_key"], "left")
     return quotes
 
 
-def tidy_quotes(quotes: DataFrame, places: DataFrame, carriers: DataFrame) -> DataFrame:
+def tidy_quotes(
+    quotes: DataFrame, places: DataFrame, carriers: DataFrame, key_of: KeyRule = only_element
+) -> DataFrame:
     """One tidy fare per distinct raw quote, named from shared dimensions that may hold repeats.
 
     Quotes shrink to a few numbers before copies are dropped, and names are folded once per place.
-    The dimensions carry no hint: Spark knows their file sizes and broadcasts them while they fit.
     """
-    narrow = with_carrier_keys(with_dates(nans_to_nulls(quotes))).select(
+    narrow = with_carrier_keys(with_dates(nans_to_nulls(quotes)), key_of).select(
         *QUOTE_KEY,
         "min_price",
         "direct",
@@ -93,7 +103,8 @@ def tidy_quotes(quotes: DataFrame, places: DataFrame, carriers: DataFrame) -> Da
         "outbound_key",
         "inbound_key",
     )
-    placed = narrow.distinct().join(fold_names(one_row_per_place(places)), "place_id", "left")
+    destinations = fold_names(one_row_per_place(places))
+    placed = join_lookup(narrow.distinct(), destinations, ["place_id"], "left")
     return with_carrier_names(placed, carriers).select(*QUOTE_KEY, *TIDY_COLUMNS)
 
 

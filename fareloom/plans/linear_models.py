@@ -6,7 +6,7 @@ sets has the coefficient 0.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +85,8 @@ def cross_validate_linear_model(spark: SparkSession, data_dir: str) -> DataFrame
 def compare_distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare least squares with distance on level scale, on log scale, and on both."""
     left_out = {"level": ["distance_km_log"], "log": ["distance_km"], "both": []}
-    rows, encoding = _encoded_fares(spark, data_dir)
-    layout = replace(encoding.layout, numeric=(*NUMERIC_FEATURES, "distance_km_log"))
-    problem = linear_problem(rows, layout)
+    rows, encoding = _encoded_fares(spark, data_dir, (*NUMERIC_FEATURES, "distance_km_log"))
+    problem = linear_problem(rows, encoding.layout)
 
     results = []
     for variant, without in left_out.items():
@@ -126,9 +125,11 @@ def lasso_coefficient_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return _terms(spark, encoding, dict(enumerate(problem.lasso(problem.folds, ALPHAS), 1)))
 
 
-def _encoded_fares(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Encoding]:
+def _encoded_fares(
+    spark: SparkSession, data_dir: str, numeric: Sequence[str] = NUMERIC_FEATURES
+) -> tuple[DataFrame, Encoding]:
     features = usable_features(read_enriched_fares(spark, data_dir))
-    encoding = Encoding.learn(features)
+    encoding = Encoding.learn(features, numeric)
     return encoding.encode(with_split(features)), encoding
 
 

@@ -88,7 +88,7 @@ def carrier_median_prices(
     fares = read_table(spark, data_dir, "fares")
     pairs = frequent_combinations(fares, FILTER_KEYS, bound)
     carriers = pairs.table.groupBy("carrier_departing").agg(F.sum("row_count").alias("fare_count"))
-    kept = fares.join(pairs.for_join(), list(FILTER_KEYS), "left_semi")
+    kept = pairs.join_to(fares, FILTER_KEYS, "left_semi")
     return _median_chart(kept, carriers, "carrier_departing", "fare_count")
 
 
@@ -116,7 +116,7 @@ def carrier_price_boxplots(
     boxes = boxplots(_frequent_fares(spark, data_dir, bound), ["carrier_departing"], "min_price")
     boxes = boxes.withColumnsRenamed(_PRICE_NAMES)
     placed = number_rows(boxes, {"place": [F.desc("median_price"), F.asc("carrier_departing")]})
-    return placed.select("carrier_departing", "place", *boxes.columns[1:])
+    return placed.select("carrier_departing", "place", *boxes.columns[1:]).orderBy("place")
 
 
 def carrier_price_outliers(
@@ -195,4 +195,4 @@ def _median_chart(fares: DataFrame, groups: DataFrame, key: str, count_column: s
             "price_place": [F.desc_nulls_last("median_price"), F.asc(key)],
             "count_place": [F.asc(count_column), F.asc(key)],
         },
-    )
+    ).orderBy("price_place")

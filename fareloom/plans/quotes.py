@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.keys import joined_digits, only_element
 from fareloom.functions.numbers import is_positive
 from fareloom.operators.columns import all_of, present, row_per_label, stack_labelled
+from fareloom.operators.lookup import join_lookup
 from fareloom.operators.tidy import (
     CARRIER_COLUMNS,
     DATE_COLUMNS,
@@ -49,12 +50,9 @@ def join_quote_places(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = read_table(spark, data_dir, "raw_quotes")
     destinations = quotes.select(*QUOTE_KEY, F.col("outbound_destination_id").alias("place_id"))
     places = one_row_per_place(read_table(spark, data_dir, "places"))
-    return (
-        destinations.distinct()
-        .join(places.withColumn("is_matched", F.lit(True)), "place_id", "left")
-        .select(*QUOTE_KEY, *places.columns, "is_matched")
-        .fillna({"is_matched": False})
-    )
+    known = places.withColumn("is_matched", F.lit(True))
+    placed = join_lookup(destinations.distinct(), known, ["place_id"], "left")
+    return placed.select(*QUOTE_KEY, *known.columns).fillna({"is_matched": False})
 
 
 def join_quote_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +126,14 @@ def unresolved_quote_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         "outbound_carrier": {"ids": F.col("outbound_carrier_ids")},
         "inbound_carrier": {"ids": F.col("inbound_carrier_ids")},
     }
-    return (
+    uses = (
         read_table(spark, data_dir, "raw_quotes")
         .select(*QUOTE_KEY, row_per_label("id_role", used))
         .select(*QUOTE_KEY, "id_role", F.explode("ids").alias("missing_id"))
         .where(present("missing_id"))
-        .join(stack_labelled(known, "id_role"), ["id_role", "missing_id"], "left_anti")
+    )
+    return (
+        join_lookup(uses, stack_labelled(known, "id_role"), ["id_role", "missing_id"], "left_anti")
         .groupBy("id_role", "missing_id", "search_id")
         .agg(F.count_distinct("quote_id").alias("quotes"))
         .groupBy("id_role", "missing_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fareloom import limits
+from fareloom.functions.keys import joined_digits
 from fareloom.operators.boxplot import boxplots, outliers
 from fareloom.operators.columns import (
     columns_named,
@@ -23,8 +24,10 @@ from fareloom.operators.histogram import histogram
 from fareloom.operators.lookup import join_lookup, measure
 from fareloom.operators.quantiles import summarize
 from fareloom.operators.ranking import number_rows, top_k
+from fareloom.operators.tidy import tidy_quotes
 from fareloom.sources.workspace import checkpoint
-from tests.support import executed_plan, tuples
+from tests.rows import raw_quote
+from tests.support import executed_plan, frame, tuples
 
 
 def test_columns_are_chosen_by_name_and_by_type(spark):
@@ -132,23 +135,46 @@ def test_tasks_that_die_midway_change_no_result(spark):
     assert tuples(summary) == [(30_001, 7500.0, 15_000.0)]
 
 
-def test_a_lookup_is_broadcast_only_while_it_fits_and_hot_keys_are_split_beyond(spark, configure):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
-    rows = checkpoint(spark.range(0, 90_000, 1, 8).select(key, F.xxhash64("id").alias("payload")))
-    lookup = rows.groupBy("key").count()
+@pytest.fixture
+def skewed_rows(spark):
+    """90,000 rows, of which a third have the key 0 and another third have none."""
+    third = F.col("id") % 3
+    key = F.when(third == 0, 0).when(third == 1, F.col("id") % 1000)
+    return checkpoint(spark.range(0, 90_000, 1, 12).withColumn("key", key))
 
-    def joined_plan():
-        joined = join_lookup(rows, lookup, "key")
-        assert joined.toArrow().num_rows == 90_000
-        return executed_plan(joined)
 
-    assert "BroadcastHashJoin" in joined_plan()
+def test_a_lookup_that_fits_is_broadcast(skewed_rows, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = join_lookup(skewed_rows, skewed_rows.groupBy("key").count(), ["key"])
+    assert "BroadcastHashJoin" in executed_plan(joined)
+    assert "Exchange hashpartitioning" not in executed_plan(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_larger_lookup_is_joined_whole_with_hot_keys_dealt_out(skewed_rows, configure, how):
+    lookup = skewed_rows.groupBy(F.col("key").cast("int").alias("key")).count().where("key < 900")
+    expected = tuples(skewed_rows.join(lookup, "key", how))
     configure(
         {
             limits.BROADCAST_BYTES.key: 1000,
+            limits.SORT_ROWS.key: 2500,
             "spark.sql.shuffle.partitions": 32,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.enabled": False,
         }
     )
-    assert "SortMergeJoin(skew=true)" in joined_plan()
+    joined = join_lookup(skewed_rows, lookup, ["key"], how)
+
+    found = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert "SortMergeJoin" in executed_plan(joined)
+    assert tuples(found.drop_columns("task")) == expected
+    assert np.bincount(found["task"]).max() < 30_000 / 2
+
+
+def test_the_older_carrier_key_can_name_a_carrier_that_is_not_on_the_leg(spark):
+    tables = (
+        frame(spark, "raw_quotes", [raw_quote(1, 1, outbound_carrier_ids=[12, 34])]),
+        frame(spark, "places", []),
+        frame(spark, "carriers", [{"carrier_id": 1234, "carrier_name": "Bystander"}]),
+    )
+    assert tidy_quotes(*tables).first().carrier_departing is None
+    assert tidy_quotes(*tables, key_of=joined_digits).first().carrier_departing == "Bystander"
