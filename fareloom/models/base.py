@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,16 @@ class Learner(Protocol):
         """Learn the label of encoded rows, or raise `NoTrainingRows`."""
 
 
+class TreeModel(Model, Protocol):
+    def gains(self) -> np.ndarray:
+        """Per feature of the layout, how much it lowered the squared error, on any common scale."""
+
+
+class TreeLearner(Protocol):
+    def fit(self, rows: DataFrame, layout: Layout) -> TreeModel:
+        """Like `Learner.fit`, for a model that can tell what its features contributed."""
+
+
 @dataclass(frozen=True)
 class MeanModel:
     mean: float

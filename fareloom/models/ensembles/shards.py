@@ -55,6 +55,7 @@ class Shards:
 
     @classmethod
     def deal(cls, rows: DataFrame, layout: Layout, seed: int) -> Shards:
+        """Deal encoded rows by a hash of their id into shards of at most about `SHARD_ROWS`."""
         row_count = rows.count()
         if not row_count:
             raise NoTrainingRows

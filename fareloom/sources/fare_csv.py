@@ -69,6 +69,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType = TIDY) -> DataFrame:
     is_valid = all_of(
         F.isnotnull("_record"), *(F.isnotnull(name) | texts[name].isNull() for name in typed)
     )
+    # As a generator the parse runs once per line, whatever is filtered afterwards.
     return (
         lines.withColumn("_record", F.explode(F.array(record)))
         .withColumns({one.name: texts[one.name].try_cast(one.dataType) for one in schema})
