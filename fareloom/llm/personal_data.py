@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.logistic import fit_logistic, sigmoid
@@ -28,8 +28,7 @@ from fareloom.llm.personal_spans import (
 )
 from fareloom.sources.workspace import checkpoint
 
-# What is believed of every labeler beforehand, and how many votes that belief is worth.
-_PRIOR_RELIABILITY = 0.85
+# How many votes the reliability expected of a labeler is worth.
 _PRIOR_VOTES = 20
 # Labelers are taken to be better than chance, which keeps the two classes from trading places.
 _RELIABILITY_RANGE = (0.55, 0.99)
@@ -74,7 +73,8 @@ class SpanModel:
         distinct = checkpoint(spans.groupBy("votes", "slots").count()).dropna()
         patterns = sorted(distinct.groupBy("votes").agg(F.sum("count").alias("spans")).collect())
         votes = np.array([one.votes for one in patterns], float).reshape(-1, len(LABELERS))
-        reliabilities = estimate_reliabilities(votes, np.array([one.spans for one in patterns]))
+        counts, expected = np.array([one.spans for one in patterns]), np.array([*LABELERS.values()])
+        reliabilities = estimate_reliabilities(votes, counts, expected)
         sample = distinct.orderBy(F.xxhash64("votes", "slots")).limit(sample_spans).collect()
         examples = [(one.votes, one.slots) for one in sample] + [(one, None) for one in votes]
         names = (labeler.__name__ for labeler in LABELERS)
@@ -106,13 +106,15 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     return documents.withColumn("spans", spans("text"))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, expected: np.ndarray
+) -> np.ndarray:
     """How often each labeler is right when it votes, from how often each row of votes occurs."""
-    reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
+    reliabilities = expected
     for _ in range(_MOST_EM_STEPS):
         personal = _posteriors(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
-        shares = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ abs(votes) + _PRIOR_VOTES)
+        shares = (right + _PRIOR_VOTES * expected) / (counts @ abs(votes) + _PRIOR_VOTES)
         earlier, reliabilities = reliabilities, shares.clip(*_RELIABILITY_RANGE)
         if np.allclose(earlier, reliabilities, rtol=0, atol=1e-9):
             break

@@ -97,6 +97,8 @@ _CUES = {
 _COUNTER_CUES = frozenset("checksum commit invoice isbn md order serial sha sku tracking".split())
 _CONTEXT_CHARACTERS = 40
 _CONTEXT_WORDS = 3
+# A cue does not reach across a clause that lies between it and the span.
+_CLAUSE_END = re.compile(r"[,;!?](?=\W*\w)")
 
 
 class Span(NamedTuple):
@@ -145,7 +147,8 @@ def candidates(text: str, certain: list[Span]) -> Iterator[Candidate]:
         _, start, end = span
         if taken.find(1, start, end) < 0:
             taken[start:end] = b"\x01" * (end - start)
-            before = _words(text[max(0, start - _CONTEXT_CHARACTERS) : start])[-_CONTEXT_WORDS:]
+            clause = _CLAUSE_END.split(text[max(0, start - _CONTEXT_CHARACTERS) : start])[-1]
+            before = _words(clause)[-_CONTEXT_WORDS:]
             after = _words(text[end : end + _CONTEXT_CHARACTERS])[:_CONTEXT_WORDS]
             yield Candidate(span, text[start:end], _words(text[start:end]), before, after)
 
@@ -175,8 +178,16 @@ def announced_as_impersonal(candidate: Candidate) -> int:
     return -1 if _COUNTER_CUES.intersection(candidate.before) else 0
 
 
-# Two labelers each by regex, gazetteer and context. They vote 1 (personal), -1 (not) or abstain.
-LABELERS = (well_formed, placeholder, listed_word, listed_thing, announced, announced_as_impersonal)
+# Two labelers each by regex, gazetteer and context, with the reliability expected of them before
+# any corpus is seen. They vote 1 (personal), -1 (not) or 0 (no opinion).
+LABELERS = {
+    well_formed: 0.85,
+    placeholder: 0.97,
+    listed_word: 0.85,
+    listed_thing: 0.97,
+    announced: 0.85,
+    announced_as_impersonal: 0.97,
+}
 
 
 def _emails(text: str) -> Iterator[Span]:
