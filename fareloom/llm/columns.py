@@ -26,3 +26,11 @@ def beside(rows: DataFrame, lookup: Measured, how: str, **keys: Column) -> DataF
     """Join on computed keys, with each row packed in a struct `row` where no name can clash."""
     named = [key.alias(name) for name, key in keys.items()]
     return lookup.join_to(rows.select(F.struct("*").alias("row"), *named), list(keys), how)
+
+
+def unpack(packed: DataFrame, **changes: Column) -> DataFrame:
+    """The columns packed in `row`, with the given ones added or in the place of their namesakes."""
+    row = F.col("row")
+    for name, value in changes.items():
+        row = row.withField(name, value)
+    return packed.select(row.alias("row")).select("row.*")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.columns import DIGEST, beside, digest, evaluated_once
+from fareloom.llm.columns import DIGEST, beside, digest, evaluated_once, unpack
 from fareloom.operators.lookup import join_lookup, measure
 from fareloom.sources.workspace import checkpoint
 
@@ -29,17 +29,18 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFr
     """
     cut = _with_kept_lines(documents, window_lines)
     removed = F.coalesce(F.array_size(_lines(F.col("row.text"))) - F.array_size("kept"), F.lit(0))
-    text = F.coalesce(F.array_join("kept", "\n"), "row.text")
-    row = F.col("row").withField("text", text).withField("removed_lines", removed)
-    return cut.select(row.alias("row")).select("row.*")
+    return unpack(cut, text=_kept_text(), removed_lines=removed)
 
 
 def drop_repeated_lines(documents: DataFrame, window_lines: int = 3) -> DataFrame:
     """Like `remove_repeated_lines`, but adds no column and drops documents that it leaves blank."""
     cut = _with_kept_lines(documents, window_lines)
     has_text = F.coalesce(F.exists("kept", lambda line: _trimmed(line) != ""), F.lit(True))
-    row = F.col("row").withField("text", F.coalesce(F.array_join("kept", "\n"), "row.text"))
-    return cut.where(has_text).select(row.alias("row")).select("row.*")
+    return unpack(cut.where(has_text), text=_kept_text())
+
+
+def _kept_text() -> Column:
+    return F.coalesce(F.array_join("kept", "\n"), "row.text")
 
 
 def _with_kept_lines(documents: DataFrame, window_lines: int) -> DataFrame:

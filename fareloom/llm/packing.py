@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.batches import offsets_of, text_slices
+from fareloom.llm.columns import unpack
 from fareloom.llm.tokens import TextEncoder
 
 _ROUNDS_PER_LANE = 8
@@ -76,16 +77,16 @@ def place_pieces(
         for batch in batches:
             placed = [bins.place(length) for length in batch["length"].to_pylist()]
             numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            sequence_ids = pa.array(batch["sequence_id"].to_numpy() + numbers)
-            batch = batch.drop_columns("sequence_id").append_column("sequence_id", sequence_ids)
-            yield batch.append_column("offset", pa.array(offsets))
-
-    # A lane numbers its sequences from its own number times 2 ** 32.
-    lane = turn % lanes
-    dealt = pieces.drop("sequence_id", "offset").withColumn("sequence_id", F.shiftleft(lane, 32))
-    fed = dealt.repartitionById(lanes, lane.cast("int"))
-    fed = fed.sortWithinPartitions(turn, F.desc("length"), "doc_id", "piece")
-    return fed.mapInArrow(place, f"{dealt.schema.toDDL()}, offset long")
+            # A lane numbers its sequences from its own number times 2 ** 32.
+            sequence_ids = (batch["lane"].to_numpy() << 32) + numbers
+            yield pa.record_batch({"row": batch["row"], "id": sequence_ids, "offset": offsets})
+
+    lane = (turn % lanes).alias("lane")
+    dealt = pieces.repartitionById(lanes, lane.cast("int"))
+    fed = dealt.sortWithinPartitions(turn, F.desc("length"), "doc_id", "piece")
+    packed = fed.select(F.struct("*").alias("row"), "length", lane)
+    placed = packed.mapInArrow(place, f"{packed.schema[:1].toDDL()}, id long, offset long")
+    return unpack(placed, sequence_id=F.col("id"), offset=F.col("offset"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

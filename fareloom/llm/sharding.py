@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.functions import constant
-from fareloom.llm.columns import evaluated_once
+from fareloom.llm.columns import evaluated_once, unpack
 from fareloom.sources.workspace import checkpoint
 
 Position = tuple[int, int]
@@ -80,9 +80,11 @@ def histogram_sort(
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("position")) - 1
     places = constant(_places(ranges, shards), "array<struct<shard: int, slot: long>>")
     place = places[F.col("range")]
+    # This moves no row. It keeps the optimizer from placing the rows of an in-memory table itself,
+    # which it would do before the two lists have become constants.
+    rows = rows.coalesce(max(2, sizes.rdd.getNumPartitions()))
     packed = rows.select(F.struct("*").alias("row"), position, number)
-    placed = F.col("row").withField("shard", place.shard).withField("slot", place.slot + in_range)
-    return packed.select(placed.alias("row")).select("row.*")
+    return unpack(packed, shard=place.shard, slot=place.slot + in_range)
 
 
 @dataclass(frozen=True)
