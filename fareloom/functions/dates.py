@@ -32,3 +32,8 @@ def leading_date(text: ColumnOrName) -> Column:
 def month_name(date: ColumnOrName) -> Column:
     """The full English name of the date's month: June, not Jun."""
     return F.element_at(constant(_MONTH_NAMES, "array<string>"), F.month(date))
+
+
+def in_utc(instant: ColumnOrName) -> Column:
+    """An instant as the tables store it: the time in UTC, without a zone."""
+    return F.convert_timezone(None, F.lit("UTC"), instant)

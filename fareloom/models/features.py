@@ -32,8 +32,8 @@ FEATURE_INPUTS = (
 
 
 def read_enriched_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input of the models; an error if its files lack a column that the features need."""
-    return read_table(spark, data_dir, "enriched_fares", required=FEATURE_INPUTS)
+    """The input of the models."""
+    return read_table(spark, data_dir, "enriched_fares")
 
 
 def derive_features(fares: DataFrame) -> DataFrame:

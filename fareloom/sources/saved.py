@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fareloom.sources.files import matching_paths, remove_own_folder
+
 _VERSION_DIGITS = 8
 _VERSION_GLOB = "v" + "[0-9]" * _VERSION_DIGITS
+# The version before the current one stays too, since a reader may still be at it.
+_KEPT_VERSIONS = 2
+# Spark's readers pass over names that start with an underscore.
+_ATTACHMENT = "_attachment"
 
 
 @dataclass(frozen=True)
@@ -31,8 +37,9 @@ class SavedTable:
 
     Each save goes to a new subfolder (`v00000001`, `v00000002`, ...). So a job can replace the
     table it is reading, a stop midway leaves the earlier content readable, and a rerun never
-    doubles rows. Nothing is deleted; expire old versions with the storage's own retention rules.
-    There must be one writer at a time. Formats that do not store types need `schema` to be read.
+    doubles rows. Of the versions that one such object has written, it removes all but the last
+    two; those of earlier runs are left to the storage's own retention rules. There must be one
+    writer at a time. Formats that do not store types need `schema` to be read.
     """
 
     spark: SparkSession
@@ -40,6 +47,7 @@ class SavedTable:
     name: str
     file_format: FileFormat = PARQUET
     schema: StructType | None = None
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def current_path(self) -> str | None:
         """The folder that holds the table's files, or None if it was never saved."""
@@ -50,22 +58,38 @@ class SavedTable:
         return self.current_path() is not None
 
     def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
-            raise FileNotFoundError(f"No table {self.name} is saved in {self.folder}.")
-        return self._load(path, self.schema)
+        return self._load(self._existing_path(), self.schema)
+
+    def attachment_path(self) -> str:
+        """Where the files are that were attached to the current version."""
+        return posixpath.join(self._existing_path(), _ATTACHMENT)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Save the rows as the table's new content, and return them as read from the new files."""
+    def replace(self, rows: DataFrame, attach: Callable[[str], None] | None = None) -> DataFrame:
+        """Save the rows as the table's new content, and return them as read from the new files.
+
+        `attach` gets a path at which to save further files that belong to this version.
+        """
         path = self._version_path(self._last_version() + 1)
+        if attach:
+            attach(posixpath.join(path, _ATTACHMENT))
         (
             rows.write.format(self.file_format.name)
+            .mode("append" if attach else "error")
             .options(**self.file_format.write_options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .save(path)
         )
+        self._written.append(path)
+        if len(self._written) > _KEPT_VERSIONS:
+            remove_own_folder(self.spark, self._written.pop(0))
         return self._load(path, rows.schema)
 
+    def _existing_path(self) -> str:
+        path = self.current_path()
+        if path is None:
+            raise FileNotFoundError(f"No table {self.name} is saved in {self.folder}.")
+        return path
+
     def _load(self, path: str, schema: StructType | None) -> DataFrame:
         options = self.file_format.read_options
         return self.spark.read.load(path, self.file_format.name, schema, **options)
@@ -75,8 +99,7 @@ class SavedTable:
 
     def _last_version(self, marker: str = "") -> int:
         """The greatest version number, among folders that hold `marker` if given; 0 if none."""
-        pattern = posixpath.join(self.folder, self.name, _VERSION_GLOB) + marker
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob) or []
-        paths = (status.getPath().toString().removesuffix(marker) for status in found)
+        folder = posixpath.join(self.folder, self.name)
+        found = matching_paths(self.spark, folder, _VERSION_GLOB + marker)
+        paths = (path.removesuffix(marker) for path in found)
         return max((int(path[-_VERSION_DIGITS:]) for path in paths), default=0)

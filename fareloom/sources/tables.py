@@ -1,35 +1,65 @@
-"""The Parquet input tables: `<data_dir>/<name>.parquet`, each a file or a folder of files."""
+"""The input tables of a data folder.
+
+A table is `<data_dir>/<name>.parquet`, a file or a folder of files. Where there is none, it is the
+table that an earlier job saved in that folder, so one job's `output_dir` is the next one's input.
+"""
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from fareloom.functions.dates import in_utc
 from fareloom.operators.columns import require_columns
-from fareloom.schemas import TABLES
+from fareloom.schemas import TABLES, struct_of
+from fareloom.sources.fare_csv import CSV
+from fareloom.sources.files import matching_paths
+from fareloom.sources.saved import SavedTable
 
+# The further names under which jobs save a table: as ingested, and as filtered and then enriched.
+_SAVED_AS = {"fares": ["tidy_fares"], "enriched_fares": ["filtered_fares"]}
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Collection[str] = ()
-) -> DataFrame:
-    """Read a table with its declared schema.
 
-    A column that the files lack reads as null, unless it is `required`: then that is an error.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema. A column that its files lack is an error."""
     path = posixpath.join(data_dir, f"{name}.parquet")
-    if required:
-        require_columns(spark.read.parquet(path), required)
+    if not matching_paths(spark, data_dir, f"{name}.parquet"):
+        saved = (SavedTable(spark, data_dir, one) for one in (name, *_SAVED_AS.get(name, ())))
+        path = next(filter(None, (table.current_path() for table in saved)), path)
+        if matching_paths(spark, path, "*.csv"):
+            return _read_saved_csv(spark, path, name)
+    require_columns(spark.read.parquet(path), TABLES[name].names)
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table, with its declared schema, as a stream of the files that land in it."""
+    """Read a table, with its declared schema, as a stream of the files that land in it.
+
+    It is an error if the files that have landed in its folder so far lack a column.
+    """
+    if matching_paths(spark, data_dir, f"{name}.parquet/*.parquet"):
+        read_table(spark, data_dir, name)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; as a one-name glob it may be a single file too.
     return reader.parquet(posixpath.join(data_dir, f"{{{name}.parquet}}"))
+
+
+def _read_saved_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Fares saved without `fare_id` or `loaded_at` are numbered, and dated by their file."""
+    types = {field.name: field.dataType for field in TABLES[name]}
+    header = spark.read.options(**CSV.read_options).csv(path).columns
+    schema = struct_of(**{column: types.get(column, StringType()) for column in header})
+    supplied = {
+        "loaded_at": in_utc("_metadata.file_modification_time"),
+        "fare_id": F.monotonically_increasing_id(),
+    }
+    rows = spark.read.options(**CSV.read_options).schema(schema).csv(path)
+    rows = rows.withColumns({one: value for one, value in supplied.items() if one not in header})
+    return require_columns(rows, types).select(*types)

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import atexit
 import posixpath
 import re
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareloom.sources.files import remove_own_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`, ready for checkpoints.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then gets a temporary folder, which
+    is removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -23,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="fareloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -36,4 +44,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's folder, or else a new one in the shared folder for this run alone."""
-    return output_dir or posixpath.join(shared_folder(spark), "fareloom", uuid.uuid4().hex)
+    return output_dir or _new_folder(spark)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """The name of a new folder in the shared one, which is removed again after use."""
+    folder = _new_folder(spark)
+    try:
+        yield folder
+    finally:
+        remove_own_folder(spark, folder)
+
+
+def _new_folder(spark: SparkSession) -> str:
+    return posixpath.join(shared_folder(spark), "fareloom", uuid.uuid4().hex)

@@ -43,22 +43,18 @@ def update_table(aggregate: DataFrame, keys: Sequence[str], folder: str, name: s
     """Keep the saved table `<folder>/<name>` equal to a streaming aggregate's current rows.
 
     Each batch brings the whole new values of the keys that it touched, so writing it a second time
-    after a failure does no harm.
+    after a failure does no harm. However many batches a run has, it leaves two versions.
     """
     spark = aggregate.sparkSession
-
-    def table_of(session: SparkSession) -> SavedTable:
-        return SavedTable(session, folder, name, schema=aggregate.schema)
+    table = SavedTable(spark, folder, name, schema=aggregate.schema)
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
-        table = table_of(changed.sparkSession)
         if table.exists():
             changed = checkpoint(changed)
             changed = changed.unionByName(table.read().join(changed, list(keys), "left_anti"))
         table.replace(changed)
 
     _run_to_end(spark, aggregate.writeStream.outputMode("update").foreachBatch(merge), folder, name)
-    table = table_of(spark)
     return table.read() if table.exists() else spark.createDataFrame([], aggregate.schema)
 
 

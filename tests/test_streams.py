@@ -55,3 +55,13 @@ def test_a_job_leaves_no_query_running_and_no_setting_changed(spark, tmp_path):
     streams.stream_distinct_fares(spark, land(tmp_path, "fares", [fare(1), fare(2)]))
     assert not spark.streams.active
     assert spark.conf.getAll == before
+
+
+def test_many_batches_leave_two_versions(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 1})
+    for number in range(20):
+        land(tmp_path, "fares", [fare(number)])
+    out = tmp_path / "out"
+    stats = streams.stream_carrier_price_stats(spark, str(tmp_path), str(out), files_per_batch=1)
+    assert tuples(stats.select("fare_count")) == [(20,)]
+    assert len(list((out / "carrier_price_stats").iterdir())) == 2
