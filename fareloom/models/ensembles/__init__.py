@@ -1,13 +1,4 @@
-"""Ensembles of regression trees: random forest, gradient boosting and AdaBoost.R2.
+"""Ensembles of MLlib's regression trees: random forest, gradient boosting and AdaBoost.R2.
 
-MLlib runs a Spark job for every level of every boosted tree, stops at depth 30, holds a forest in
-one JVM and has no AdaBoost. These learners instead let Spark deal the rows into pieces of bounded
-size, search for splits inside those pieces, and combine the results over all rows.
+Every split of every tree is chosen from statistics that Spark sums over all training rows.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks receive the few functions they run with their closure, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules["fareloom"])
