@@ -11,8 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.functions.numbers import is_positive
+from fareloom.models.base import PREDICTED
 from fareloom.models.encoding import Encoding
 from fareloom.models.features import (
+    CATEGORIES,
     FOLDS,
     LABEL,
     NUMERIC_FEATURES,
@@ -22,12 +25,13 @@ from fareloom.models.features import (
     usable_features,
     with_split,
 )
-from fareloom.models.linear.learners import ALPHAS, LeastSquares, linear_problem, search_alpha
+from fareloom.models.linear.cross_products import CrossProducts
+from fareloom.models.linear.learners import ALPHAS, LeastSquares, search_alpha
 from fareloom.models.linear.model import HELD_OUT, LinearModel
 from fareloom.models.metrics import actual_and_predicted, exact_variance, mean_of
-from fareloom.operators.columns import literal_table, row_per_label
+from fareloom.operators.columns import literal_table, present, row_per_label
 from fareloom.sources.saved import SavedTable
-from fareloom.sources.workspace import output_folder
+from fareloom.sources.workspace import checkpoint, output_folder
 
 
 def baseline_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ def linear_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the least-squares error on each fold, and `mean_rmse`, the plain mean of the five."""
     rows, encoding = _encoded_fares(spark, data_dir)
-    problem = linear_problem(training_rows(rows), encoding.layout)
+    problem = CrossProducts(training_rows(rows), encoding.layout)
     folds = range(FOLDS)
     scores = [problem.score(problem.least_squares(set(folds) - {one}), [one]) for one in folds]
     mean_rmse = mean_of(score.rmse for score in scores)
@@ -86,7 +90,7 @@ def compare_distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare least squares with distance on level scale, on log scale, and on both."""
     left_out = {"level": ["distance_km_log"], "log": ["distance_km"], "both": []}
     rows, encoding = _encoded_fares(spark, data_dir, (*NUMERIC_FEATURES, "distance_km_log"))
-    problem = linear_problem(rows, encoding.layout)
+    problem = CrossProducts(rows, encoding.layout)
 
     results = []
     for variant, without in left_out.items():
@@ -106,7 +110,7 @@ def lasso_alpha_search(
     The best is refitted on all training rows; its terms are saved as `lasso_coefficients`.
     """
     rows, encoding = _encoded_fares(spark, data_dir)
-    search = search_alpha(linear_problem(training_rows(rows), encoding.layout))
+    search = search_alpha(CrossProducts(training_rows(rows), encoding.layout))
     refitted = _terms(spark, encoding, {ALPHAS.index(search.best_alpha) + 1: search.model})
     SavedTable(spark, output_folder(spark, output_dir), "lasso_coefficients").replace(refitted)
 
@@ -121,10 +125,35 @@ def lasso_alpha_search(
 def lasso_coefficient_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every term's coefficient at each lasso penalty, to see which features survive."""
     rows, encoding = _encoded_fares(spark, data_dir)
-    problem = linear_problem(training_rows(rows), encoding.layout)
+    problem = CrossProducts(training_rows(rows), encoding.layout)
     return _terms(spark, encoding, dict(enumerate(problem.lasso(problem.folds, ALPHAS), 1)))
 
 
+def carrier_country_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where a carrier is cheaper or dearer to a country than their two price levels explain.
+
+    Log price is fitted, over all priced fares, as one effect per country plus one per departing
+    carrier. A pair's `price_factor` is its geometric mean price over the one that the fit expects.
+    """
+    fares = read_enriched_fares(spark, data_dir).where(is_positive("min_price"))
+    known = {"country": F.col("country"), "depcar": F.col("carrier_departing")}
+    categories = (known.get(name, F.lit(None).cast("string")).alias(name) for name in CATEGORIES)
+    rows = fares.select(*categories, F.ln("min_price").alias(LABEL)).where(present(*known))
+    typical = F.exp(F.avg(LABEL)).alias("typical_price")
+    pairs = checkpoint(rows.groupBy(*CATEGORIES).agg(F.count("*").alias("fare_count"), typical))
+
+    encoding = Encoding.learn(pairs, numeric=())
+    model = LeastSquares().fit(encoding.encode(rows), encoding.layout)
+    return model.transform(encoding.encode(pairs)).select(
+        "country",
+        F.col("depcar").alias("carrier_departing"),
+        "fare_count",
+        "typical_price",
+        F.exp(PREDICTED).alias("expected_price"),
+        (F.col("typical_price") / F.exp(PREDICTED)).alias("price_factor"),
+    )
+
+
 def _encoded_fares(
     spark: SparkSession, data_dir: str, numeric: Sequence[str] = NUMERIC_FEATURES
 ) -> tuple[DataFrame, Encoding]:

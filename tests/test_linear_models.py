@@ -6,13 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fareloom import limits
-from fareloom.models.features import CATEGORIES, LABEL, NUMERIC_FEATURES, read_enriched_fares
-from fareloom.models.linear.cross_products import CrossProducts
-from fareloom.models.linear.iterative import IterativeFits
-from fareloom.models.linear.learners import ALPHAS, linear_problem
-from fareloom.models.linear.model import HELD_OUT
-from fareloom.models.selection import Experiment
+from fareloom.models.features import CATEGORIES, LABEL, NUMERIC_FEATURES
+from fareloom.models.linear.learners import ALPHAS
 from fareloom.plans import linear_models
 from fareloom.plans.shared_sql import FEATURES_SQL
 from fareloom.sources.saved import SavedTable
@@ -138,16 +133,36 @@ def test_constant_features_leave_the_mean(spark, tmp_path):
     np.testing.assert_allclose(found["predicted"], found.query("split == 'train'")["actual"].mean())
 
 
-def test_a_design_over_the_width_limit_gets_the_same_fits(spark, configure, tmp_path):
-    configure({limits.CROSS_PRODUCT_FEATURES.key: 5})
-    design = Design.of(land(tmp_path, "enriched_fares", priced_fares(500)))
-    experiment = Experiment.of(read_enriched_fares(spark, design.data_dir))
-    iterative = linear_problem(experiment.rows, experiment.layout)
-    exact = CrossProducts(experiment.rows, experiment.layout)
+@pytest.fixture(scope="module")
+def wide_design(tmp_path_factory):
+    """So many spellings of carriers, the same on both legs, that most indicators have a twin."""
+    fares = priced_fares(1700)
+    for number, row in enumerate(fares):
+        name = f"{row['carrier_departing']} {number % 900}"
+        row.update(carrier_departing=name, carrier_arriving=name)
+    design = Design.of(land(tmp_path_factory.mktemp("wide"), "enriched_fares", fares))
+    assert design.columns.shape[1] > 2500
+    return design
+
+
+def test_a_wide_collinear_design_gets_the_smallest_fit(spark, wide_design):
+    test_least_squares_predictions(spark, wide_design)
+
+
+def test_the_lasso_path_of_a_wide_design_reaches_the_minimum(spark, wide_design):
+    test_the_lasso_path_reaches_the_minimum(spark, wide_design)
+
 
-    def held_out_scores(problem):
-        models = [problem.least_squares([0, 1, 2], ["direct"]), *problem.lasso([2, 3, 4], [0.01])]
-        return [problem.score(model, [HELD_OUT]) for model in models]
+def test_interactions_are_what_country_and_carrier_effects_leave(spark, design):
+    found = linear_models.carrier_country_interactions(spark, design.data_dir).toPandas()
+    sql = """SELECT country, carrier_departing, count(*) AS fares, exp(avg(ln(min_price))) AS price
+        FROM enriched_fares WHERE isfinite(min_price) AND min_price > 0 GROUP BY ALL"""
+    found = found.merge(run_sql(sql, design.data_dir).to_pandas().dropna(), how="outer")
+    assert found["fare_count"].equals(found["fares"])
+    np.testing.assert_allclose(found["typical_price"], found["price"])
 
-    assert isinstance(iterative, IterativeFits)
-    np.testing.assert_allclose(held_out_scores(iterative), held_out_scores(exact), rtol=2e-3)
+    effects = pd.get_dummies(found[["country", "carrier_departing"]]).to_numpy(float)
+    weights = np.sqrt(found["fares"].to_numpy())
+    fit = np.linalg.lstsq(effects * weights[:, None], np.log(found["price"]) * weights)[0]
+    np.testing.assert_allclose(found["expected_price"], np.exp(effects @ fit), rtol=1e-8)
+    np.testing.assert_allclose(found["price_factor"], found["price"] / found["expected_price"])
