@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.numbers import is_finite
 from fareloom.operators.lookup import join_lookup
-from fareloom.operators.quantiles import QUARTILES, summarize
+from fareloom.operators.quantiles import QUARTILES, summarize, tally
 
 # The customary reach of the fences and of the notch, in interquartile ranges (McGill, Tukey and
 # Larsen, "Variations of Box Plots", 1978).
@@ -20,20 +20,22 @@ NOTCH_REACH = 1.57
 def boxplots(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group with a finite value: count, quartiles, whiskers, notch and number of outliers.
 
-    A whisker ends at the outermost value on or inside its fence, but never inside the box.
+    A whisker ends at the outermost value on or inside its fence, but never inside the box. The
+    rows are scanned once; all figures then come from the counts of their values.
     """
     value, median = F.col(column), F.col("median")
     is_inside = value.between(F.col("fence_low"), F.col("fence_high"))
     notch = NOTCH_REACH * (F.col("q3") - F.col("q1")) / F.sqrt("value_count")
+    counts = tally(rows, keys, column)
     return (
-        _with_fences(rows.select(*keys, column), keys, column)
+        join_lookup(counts, _fences(counts, keys, column), keys)
         .groupBy(*keys, "value_count", *QUARTILES)
         .agg(
             F.least(F.min(F.when(is_inside, value)), "q1").alias("whisker_low"),
             F.greatest(F.max(F.when(is_inside, value)), "q3").alias("whisker_high"),
             (median - notch).alias("notch_low"),
             (median + notch).alias("notch_high"),
-            F.count_if(~is_inside).alias("outlier_count"),
+            F.sum(F.when(is_inside, 0).otherwise(F.col("count"))).alias("outlier_count"),
         )
     )
 
@@ -41,8 +43,9 @@ def boxplots(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 def outliers(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The rows strictly outside their group's fences, with the `side` and the `fence` passed."""
     value, low, high = F.col(column), F.col("fence_low"), F.col("fence_high")
+    fences = _fences(tally(rows, keys, column), keys, column)
     return (
-        _with_fences(rows, keys, column)
+        join_lookup(rows.where(is_finite(column)), fences, keys)
         .where(~value.between(low, high))
         .select(
             *rows.columns,
@@ -52,13 +55,12 @@ def outliers(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
 
 
-def _with_fences(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def _fences(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
-    fences = summarize(rows, keys, column, QUARTILES).select(
+    return summarize(counts, keys, column, QUARTILES, counted_in="count").select(
         *keys,
         "value_count",
         *QUARTILES,
         (F.col("q1") - reach).alias("fence_low"),
         (F.col("q3") + reach).alias("fence_high"),
     )
-    return join_lookup(rows.where(is_finite(column)), fences, keys)

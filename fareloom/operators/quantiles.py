@@ -22,6 +22,7 @@ from fareloom import limits
 from fareloom.functions.numbers import is_finite
 from fareloom.operators.columns import present, stack
 from fareloom.operators.lookup import measure
+from fareloom.sources.workspace import checkpoint
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -32,7 +33,11 @@ _SLICES_PER_RANGE = 1024
 
 
 def summarize(
-    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float] = QUARTILES
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float] = QUARTILES,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Per group: the count, mean, sample deviation, extremes and exact quantiles of a column.
 
@@ -40,11 +45,15 @@ def summarize(
     column per entry of `quantiles`. Quantile p interpolates linearly at position p * (n - 1) of
     the n sorted values. Rows with a null key or without a finite value are ignored, so a group
     that has no finite value has no row.
+
+    `counted_in` names a column that tells how often each row's value occurs, as in a result of
+    `tally`. There is then no `std_value`.
     """
     value = F.col("_value")
     band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    count = F.col(counted_in) if counted_in else F.lit(1)
     values = (
-        rows.select(*keys, F.col(column).cast("double").alias("_value"))
+        rows.select(*keys, F.col(column).cast("double").alias("_value"), count.alias("_count"))
         .where(present(*keys))
         .where(is_finite(value))
         .withColumn("_band", band.cast("int"))
@@ -52,16 +61,23 @@ def summarize(
 
     positions = {name: (F.col("value_count") - 1) * p for name, p in quantiles.items()}
     ranks = [nearest(p) for p in positions.values() for nearest in (F.floor, F.ceil)]
+    moments = [name for name in _MOMENTS[1:] if not (counted_in and name == "std_value")]
     return (
         stack(_ranges_around(values, keys, ranks))
         .groupBy(*keys, "value_count")
         .agg(
-            *(F.max(name).alias(name) for name in _MOMENTS[1:]),
+            *(F.max(name).alias(name) for name in moments),
             *(_interpolate(position).alias(name) for name, position in positions.items()),
         )
     )
 
 
+def tally(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """The `count` of each finite value per group, stored so that the rows are scanned just once."""
+    finite = rows.where(present(*keys)).where(is_finite(column))
+    return checkpoint(finite.groupBy(*keys, column).count())
+
+
 def estimate_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -113,7 +129,9 @@ def _ranges_around(
 def _bands(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's bands as ranges, every one carrying the moments of the whole group."""
     bands = values.groupBy(*keys, "_band").agg(
-        *_extent(), F.sum("_value").alias("_sum"), F.var_pop("_value").alias("_variance")
+        *_extent(),
+        F.sum(F.col("_value") * F.col("_count")).alias("_sum"),
+        F.var_pop("_value").alias("_variance"),
     )
     size = F.col("_size")
     so_far = Window.partitionBy(*keys).orderBy("_band")
@@ -157,14 +175,15 @@ def _slices(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _single_values(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort ranges that are known to be small, and make each of their values a range of its own."""
     in_order = Window.partitionBy(*keys, "_first").orderBy("_value")
-    ranked = inside.withColumn("_rank", F.col("_first") + F.row_number().over(in_order) - 1)
-    bounds = {"_low": "_value", "_high": "_value", "_first": "_rank", "_last": "_rank"}
-    return ranked.select(*keys, "value_count", *(F.col(v).alias(k) for k, v in bounds.items()))
+    end = F.col("_first") + F.sum("_count").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    value = F.col("_value")
+    bounds = {"_low": value, "_high": value, "_first": end - F.col("_count"), "_last": end - 1}
+    return inside.withColumns(bounds).select(*keys, "value_count", *bounds)
 
 
 def _extent() -> list[Column]:
     return [
-        F.count("*").alias("_size"),
+        F.sum("_count").alias("_size"),
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
     ]

@@ -18,7 +18,7 @@ from fareloom.operators.frequency import (
     keep_frequent,
 )
 from fareloom.operators.histogram import Axis, histograms
-from fareloom.operators.quantiles import estimate_quantiles, summarize
+from fareloom.operators.quantiles import estimate_quantiles, summarize, tally
 from fareloom.operators.ranking import number_rows, top_k
 from fareloom.schemas import TIDY_COLUMNS
 from fareloom.sources.tables import read_table
@@ -75,7 +75,8 @@ def country_median_prices(
         .agg(F.count("*").alias("fares"), F.count("carrier_departing").alias("carrier_fare_count"))
         .where(F.col("fares") > bound)
     )
-    return _median_chart(fares, countries, "country", "carrier_fare_count")
+    medians = summarize(fares, ["country"], "min_price", _MEDIAN_PRICE)
+    return _median_chart(medians, countries, "country", "carrier_fare_count")
 
 
 def carrier_median_prices(
@@ -88,8 +89,8 @@ def carrier_median_prices(
     fares = read_table(spark, data_dir, "fares")
     pairs = frequent_combinations(fares, FILTER_KEYS, bound)
     carriers = pairs.table.groupBy("carrier_departing").agg(F.sum("row_count").alias("fare_count"))
-    kept = pairs.join_to(fares, FILTER_KEYS, "left_semi")
-    return _median_chart(kept, carriers, "carrier_departing", "fare_count")
+    medians = _carrier_medians(pairs.join_to(fares, FILTER_KEYS, "left_semi"))
+    return _median_chart(medians, carriers, "carrier_departing", "fare_count")
 
 
 def carrier_median_benchmark(
@@ -99,8 +100,7 @@ def carrier_median_benchmark(
     bound: int = FREQUENCY_BOUND,
 ) -> DataFrame:
     """Give the line across the carrier chart: the plain mean of all medians but one carrier's."""
-    fares = _frequent_fares(spark, data_dir, bound)
-    medians = summarize(fares, ["carrier_departing"], "min_price", _MEDIAN_PRICE)
+    medians = _carrier_medians(_frequent_fares(spark, data_dir, bound))
     is_excluded = F.col("carrier_departing") == excluded_carrier
     return medians.agg(
         F.avg(F.when(~is_excluded, F.col("median_price"))).alias("benchmark_price"),
@@ -185,9 +185,13 @@ def _price_axes(prices: Column) -> dict[str, Axis]:
     return {"level": Axis(prices, LEVEL_BINS), "log": Axis(positive_log(prices), LOG_BINS)}
 
 
-def _median_chart(fares: DataFrame, groups: DataFrame, key: str, count_column: str) -> DataFrame:
+def _carrier_medians(fares: DataFrame) -> DataFrame:
+    keys = ["carrier_departing"]
+    return summarize(tally(fares, keys, "min_price"), keys, "min_price", _MEDIAN_PRICE, "count")
+
+
+def _median_chart(medians: DataFrame, groups: DataFrame, key: str, count_column: str) -> DataFrame:
     """The groups with their median price, numbered by falling median and by rising count."""
-    medians = summarize(fares, [key], "min_price", _MEDIAN_PRICE)
     bars = groups.join(medians, key, "left").select(key, "median_price", count_column)
     return number_rows(
         bars,
