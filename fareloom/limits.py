@@ -1,4 +1,4 @@
-"""Size limits at which an operator changes its method. Each can be set on the session."""
+"""Size limits at which an operator changes its plan, never its result. All are session settings."""
 
 from __future__ import annotations
 
@@ -23,12 +23,3 @@ BROADCAST_BYTES = Limit("spark.fareloom.broadcastBytes", 64 * 1024 * 1024)
 
 # The most rows of one ranking, quantile range or join key that a single task is asked to sort.
 SORT_ROWS = Limit("spark.fareloom.sortRows", 1_000_000)
-
-# The most entries in one JSON dictionary; a larger lookup is saved as several.
-DICTIONARY_ENTRIES = Limit("spark.fareloom.dictionaryEntries", 200_000)
-
-# About how many training rows one task holds in memory while it grows trees.
-SHARD_ROWS = Limit("spark.fareloom.shardRows", 100_000)
-
-# The most features for which a linear model is solved from its matrix of cross products.
-CROSS_PRODUCT_FEATURES = Limit("spark.fareloom.crossProductFeatures", 2500)

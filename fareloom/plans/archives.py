@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fareloom.functions.dates import in_utc
 from fareloom.functions.text import has_non_ascii
 from fareloom.operators.columns import columns_of_type, map_columns, nans_to_nulls, stack_labelled
 from fareloom.operators.frequency import FILTER_KEYS, FREQUENCY_BOUND, keep_frequent
@@ -15,7 +16,7 @@ from fareloom.operators.merges import current_fares, merge_fares
 from fareloom.operators.parallelism import spread
 from fareloom.operators.tidy import FOLDED_COLUMNS, fold_names, tidy_columns
 from fareloom.schemas import TIDY_COLUMNS
-from fareloom.sources.fare_csv import CSV, parse_csv_lines
+from fareloom.sources.fare_csv import CSV, parse_csv_lines, read_csv_lines
 from fareloom.sources.saved import SavedTable
 from fareloom.sources.tables import read_table
 from fareloom.sources.workspace import checkpoint, output_folder
@@ -43,6 +44,37 @@ def load_fare_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return records.select("line_id", "is_valid", *TIDY_COLUMNS)
 
 
+def import_fare_csv_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_end: str = "\n"
+) -> DataFrame:
+    """Load a folder of fare CSV files as the table `fares`, and account for every file.
+
+    First lines (headers) and empty lines are skipped. Lines that are no valid fare are saved with
+    their file name and number as `rejected_lines`. Pass `output_dir` as the data folder of any job
+    that reports on fares.
+    """
+    folder = output_folder(spark, output_dir)
+    lines = parse_csv_lines(read_csv_lines(spark, data_dir, line_end))
+    is_record = (F.col("line_number") != 1) & (F.col("line_text") != "")
+    is_loaded, text = F.col("is_valid"), F.col("line_text")
+    outcome = {"is_valid": is_record & is_loaded, "line_text": F.when(is_record & ~is_loaded, text)}
+    lines = checkpoint(lines.withColumns(outcome))
+
+    fare_id, loaded_at = F.col("line_id").alias("fare_id"), in_utc(F.now()).alias("loaded_at")
+    fares = lines.where(is_loaded).select(fare_id, *TIDY_COLUMNS, loaded_at)
+    rejected = lines.where(text.isNotNull()).select("file_name", "line_number", "line_text")
+    SavedTable(spark, folder, "fares").replace(fares)
+    SavedTable(spark, folder, "rejected_lines").replace(rejected)
+    rejected_numbers = F.collect_list(F.when(text.isNotNull(), F.col("line_number")))
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_loaded).alias("loaded_count"),
+        F.sort_array(rejected_numbers).alias("rejected_lines"),
+        F.avg(F.when(is_loaded, F.col("min_price"))).alias("mean_price"),
+        F.max(F.when(is_loaded, F.col("quote_date"))).alias("latest_quote_date"),
+    )
+
+
 def export_fares_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom import limits
 from fareloom.functions.numbers import finite_or_null
-from fareloom.operators.lookup import measure
 from fareloom.sources.saved import FileFormat, SavedTable
 
 _JSON_TEXT = FileFormat("text")
@@ -17,18 +13,13 @@ _TABLE_NAME = "distance_lookup"
 
 
 def save_distance_dictionary(distances: DataFrame, folder: str) -> None:
-    """Save one row per `iata_code` as a JSON object; an unknown distance is written as null.
+    """Save one row per `iata_code` as a single JSON object; an unknown distance is null.
 
-    All the world's airports fit one object. A lookup beyond `limits.DICTIONARY_ENTRIES` is saved
-    as several objects, one per line, so that no task has to hold it whole.
+    One task writes the object. It has an entry per airport, however many fares there are.
     """
-    spark = distances.sparkSession
-    entries = measure(distances.select("iata_code", finite_or_null("distance_km").alias("km")))
-    object_count = math.ceil(entries.row_count / limits.DICTIONARY_ENTRIES.of(spark))
-    part = [F.pmod(F.xxhash64("iata_code"), F.lit(object_count))] if object_count > 1 else []
-    dictionary = F.map_from_entries(F.sort_array(F.collect_list(F.struct("iata_code", "km"))))
-    objects = entries.table.groupBy(*part).agg(F.to_json(dictionary).alias("value"))
-    SavedTable(spark, folder, _TABLE_NAME, _JSON_TEXT).replace(objects.select("value"))
+    entries = F.collect_list(F.struct("iata_code", finite_or_null("distance_km")))
+    text = distances.agg(F.to_json(F.map_from_entries(F.sort_array(entries))).alias("value"))
+    SavedTable(distances.sparkSession, folder, _TABLE_NAME, _JSON_TEXT).replace(text)
 
 
 def load_distance_dictionary(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, StringType, StructType
 
 from fareloom.functions.dates import DATE_PATTERN
 from fareloom.operators.columns import all_of
+from fareloom.operators.lookup import join_lookup
 from fareloom.schemas import TIDY
 from fareloom.sources.saved import FileFormat
+from fareloom.sources.workspace import checkpoint
 
 # Unicode reserves this for markers that must not occur in any text.
 _NO_CHARACTER = "\uffff"
@@ -28,8 +32,14 @@ CSV = FileFormat(
     "csv",
     # Fields may span lines, so one task reads a whole file: keep the files moderate.
     write_options={**_DIALECT, "maxRecordsPerFile": "2000000"},
-    # With its default null value, Spark would read quoted empty text as null too.
-    read_options={**_DIALECT, "multiLine": "true", "nullValue": _NO_CHARACTER, "mode": "FAILFAST"},
+    # With its default null value, Spark would read quoted empty text as null too. The marker is
+    # never written, and being random it equals no text that was.
+    read_options={
+        **_DIALECT,
+        "multiLine": "true",
+        "nullValue": uuid.uuid4().hex,
+        "mode": "FAILFAST",
+    },
 )
 
 # Field values that stand for a missing value.
@@ -46,9 +56,30 @@ _VALUE_PATTERNS = {
 _TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of CSV files as `file_name` and `line_text`, ready for `parse_csv_lines`."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
+def read_csv_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """The lines of all files of a folder, in the shape of the `fare_csv_lines` table.
+
+    Large files are read in blocks by many tasks. A line's number is its place in its block, plus
+    the lines of the file's earlier blocks.
+    """
+    lines = checkpoint(
+        spark.read.text(path, lineSep=line_end).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    size, first_id = F.count("*").alias("size"), F.min("line_id").alias("first_id")
+    blocks = lines.groupBy("file", "block").agg(size, first_id)
+    earlier = F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("size")
+    shifts = blocks.select("file", "block", (earlier + 1 - F.col("first_id")).alias("shift"))
+    return join_lookup(lines, shifts, ["file", "block"]).select(
+        "line_id",
+        F.col("file").alias("file_name"),
+        (F.col("line_id") + F.col("shift")).cast("int").alias("line_number"),
+        "line_text",
+    )
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType = TIDY) -> DataFrame:

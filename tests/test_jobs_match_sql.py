@@ -73,7 +73,6 @@ def test_when_nothing_fits_a_size_limit(spark, configure, job, odd_dir):
         {
             limits.BROADCAST_BYTES.key: 0,
             limits.SORT_ROWS.key: 3,
-            limits.DICTIONARY_ENTRIES.key: 3,
             "spark.sql.autoBroadcastJoinThreshold": -1,
         }
     )

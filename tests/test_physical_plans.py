@@ -14,6 +14,24 @@ def plan_of(spark, configure, sample_dir):
     return lambda job: executed_plan(job(spark, sample_dir))
 
 
+@pytest.fixture
+def all_plans_of(spark, monkeypatch, plan_of):
+    """The plans of a job's checkpoints, in order, and then that of its result."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recorded(rows):
+        plans.append(executed_plan(rows))
+        return checkpoint(rows)
+
+    def plans_of(job):
+        last = plan_of(job)
+        return [*plans, last]
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    return plans_of
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -38,11 +56,29 @@ def test_measured_lookups_spare_the_fares_a_shuffle(plan_of, configure, job):
     assert "Exchange hashpartitioning" not in plan_of(job)
 
 
-@pytest.mark.parametrize("job", [collection.audit_fare_responses, collection.build_place_catalog])
-def test_a_body_is_parsed_once_and_before_any_shuffle(plan_of, job):
-    plan = plan_of(job)
+@pytest.mark.parametrize(
+    "job, needs_failures",
+    [
+        (collection.audit_fare_responses, True),
+        (collection.ingest_fare_responses, True),
+        (collection.build_place_catalog, False),
+        (collection.flatten_response_quotes, False),
+        (collection.country_report_from_responses, False),
+    ],
+)
+def test_a_body_is_parsed_once_and_before_any_shuffle(all_plans_of, job, needs_failures):
+    (plan,) = [plan for plan in all_plans_of(job) if "fare_responses.parquet" in plan]
     assert plan.count("from_json(") == 1
     assert plan.rindex("Exchange") < plan.index("from_json(")
+    assert needs_failures or "EqualTo(http_code,200)" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [prices.carrier_price_boxplots, prices.carrier_median_prices, prices.carrier_median_benchmark],
+)
+def test_carrier_quantiles_scan_the_fares_twice(all_plans_of, job):
+    assert "".join(all_plans_of(job)).count("FileScan") == 2
 
 
 def test_a_page_is_searched_once_and_before_any_shuffle(plan_of):

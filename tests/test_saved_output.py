@@ -7,6 +7,7 @@ import csv
 import json
 import math
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from fareloom.operators.columns import literal_table
 from fareloom.plans import archives, collection, distances, features
 from fareloom.schemas import TIDY_COLUMNS
+from fareloom.sources.distance_json import save_distance_dictionary
 from fareloom.sources.fare_csv import CSV
 from fareloom.sources.saved import SavedTable
 from fareloom.sources.workspace import output_folder, shared_folder
@@ -66,14 +68,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one():
-    chosen = []
+def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one(monkeypatch):
+    chosen, at_exit = [], []
+    monkeypatch.setattr("atexit.register", lambda *call, **options: at_exit.append(partial(*call)))
     context = SimpleNamespace(
         master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
     )
     folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     assert chosen == [folder]
     assert Path(folder).is_dir()
+    at_exit.pop()()
+    assert not Path(folder).exists()
 
 
 def test_a_failed_save_leaves_the_earlier_table_readable(spark, out):
@@ -90,7 +95,7 @@ def test_a_failed_save_leaves_the_earlier_table_readable(spark, out):
 
 def test_csv_round_trip_loses_nothing(spark, out):
     texts = [*ODD_NAMES, '"', '""', "\r", "\n", "a\rb", "\\", '\\"']
-    texts += ["\x00", "\ufeffa", "null", "\\N"]
+    texts += ["\x00", "\ufeffa", "\uffff", "null", "\\N"]
     numbers = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, math.inf, -math.inf, None]
     rows = [(text, numbers[n % 6], date(1 + n * 300, 2, 28), text) for n, text in enumerate(texts)]
     rows.append((None, None, None, None))
@@ -98,6 +103,21 @@ def test_csv_round_trip_loses_nothing(spark, out):
     assert tuples(SavedTable(spark, out, "texts", CSV).replace(table)) == tuples(table)
 
 
+def test_exported_fares_keep_every_text_but_the_empty_one(spark, tmp_path, out):
+    data_dir = land(tmp_path, "fares", [fare(1, city_name="\uffff", country="")])
+    exported = archives.export_fares_csv(spark, data_dir, out)
+    assert tuples(exported.select("city_name", "country")) == [("\uffff", None)]
+
+
+def test_a_table_removes_only_the_old_versions_that_it_wrote_itself(spark, out):
+    SavedTable(spark, out, "numbers").replace(spark.range(1))
+    table = SavedTable(spark, out, "numbers")
+    for count in range(2, 6):
+        table.replace(spark.range(count))
+    assert sorted(int(path.name[1:]) for path in Path(out, "numbers").iterdir()) == [1, 4, 5]
+    assert table.read().count() == 5
+
+
 def test_ingest_saves_tidy_csv_and_rejects_and_does_not_double(spark, tmp_path, out, saved_csv):
     rows = [response(1, body(quote())), response(2, "{"), response(3, None, http_code=500)]
     data_dir = land(tmp_path, "fare_responses", [*rows, *rows, response(4, body())])
@@ -190,6 +210,13 @@ def test_the_lookup_is_one_json_object_with_nulls(spark, tmp_path, out, saved_fi
     assert saved_csv("missing_distances") == [{"iata_code": "BBB", "status": "no_page"}]
 
 
+def test_a_huge_lookup_is_still_one_object(spark, out, saved_files):
+    lookup = spark.range(200_001).selectExpr("string(id) AS iata_code", "double(id) AS distance_km")
+    save_distance_dictionary(lookup, out)
+    (file,) = saved_files("distance_lookup")
+    assert json.loads(file.read_text()) == {str(number): number for number in range(200_001)}
+
+
 def test_an_empty_lookup_is_an_empty_object(spark, tmp_path, out, saved_files):
     distances.export_distance_lookup(spark, land(tmp_path, "airport_distances", []), out)
     assert [file.read_text() for file in saved_files("distance_lookup")] == ["{}\n"]
