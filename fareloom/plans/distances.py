@@ -62,9 +62,9 @@ def enrich_fares_with_distance(
     """
     table = SavedTable(spark, output_folder(spark, output_dir), "filtered_fares", CSV)
     fares = tidy_columns(read_table(spark, data_dir, "fares"))
-    distances = destination_distances(fares, read_table(spark, data_dir, "distance_pages"))
+    pages = read_table(spark, data_dir, "distance_pages")
     filtered = table.replace(spread(keep_frequent(fares, FILTER_KEYS, bound), scan=fares))
-    return table.replace(with_page_distance(filtered, distances))
+    return table.replace(with_page_distance(filtered, pages))
 
 
 def export_distance_lookup(
