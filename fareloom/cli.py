@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -59,20 +60,26 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> None:
+    """Run the job that the arguments name: one of those `offered`, by default the fare jobs."""
+    offered = offered or jobs()
+    options = vars(_parser(offered).parse_args(arguments))
     name, rows, save_to = options.pop("job"), options.pop("show"), options.pop("save_to")
+    logging.basicConfig()
+    logging.getLogger("fareloom").setLevel(logging.INFO)
     spark = build_session(f"fareloom {name}", options.pop("local_cores"))
-    result = jobs()[name](spark, **options)
+    result = offered[name](spark, **options)
     if save_to:
         result = SavedTable(spark, save_to, name).replace(result)
     result.show(rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("fareloom", description="Run a fare job on Spark.")
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("fareloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder of the input tables")
