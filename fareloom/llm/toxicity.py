@@ -7,13 +7,16 @@ windows over each threshold into a probability.
 
 Most of a toxic text is ordinary language, so dictionaries trained on whole texts differ mostly by
 chance. The toxic one is therefore trained on the excerpts that set toxic texts apart, and the
-ordinary one on the words of ordinary texts that resemble those excerpts.
+ordinary one on the excerpts of ordinary texts that begin like them. Texts are recoded so that a
+match has to start where a word starts: an insult inside a harmless word saves nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -42,9 +45,10 @@ _TAIL = b"\x02\x03\x04\x05\x06\x07\x08\x0b"
 # The savings, in bytes, at which windows are counted.
 _THRESHOLDS = np.array([1, 2, 3, 4, 6])
 
-# How many times likelier in toxic texts a gram must be to set them apart, and to resemble them.
-_TELLING_RATIO = 100
-_SUSPECT_RATIO = 5
+# How many times likelier in toxic texts a gram must be to set them apart.
+_TELLING_RATIO = 12
+# One text vouches for a gram with at most so many different words.
+_MOST_WORDS = 4
 # The evidence asked of a gram is such that at most about so many pass by chance.
 _CHANCE_GRAMS = 50
 _FOLDS = 3
@@ -55,6 +59,9 @@ _FOLDING = bytes(
     code if code > 127 else ord(chr(code).lower() if chr(code).isalnum() else " ")
     for code in range(256)
 )
+# What each byte adds to the running hash of its word, by its place there.
+_WORD_PLACES = 32
+_HASH_TERMS = np.frombuffer(hashlib.shake_128().digest(_WORD_PLACES * 256), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -144,7 +151,7 @@ def drop_toxic(
 class _Example:
     text: bytes
     is_toxic: bool
-    distinct_grams: np.ndarray
+    grams: np.ndarray
 
 
 def _sample(
@@ -181,7 +188,8 @@ def _examples(labelled: Iterable[tuple[str, bool]]) -> list[_Example]:
         words = folded.split()
         phrases = (b" ".join(words[at : at + 8]) for at in range(max(1, len(words) - 7)))
         sketch = is_toxic, min(map(zlib.crc32, phrases))
-        by_sketch[sketch] = _Example(folded, is_toxic, np.unique(_grams(folded)))
+        grams, uses = np.unique(_grams(b" " + b" ".join(set(words))), return_counts=True)
+        by_sketch[sketch] = _Example(folded, is_toxic, grams.repeat(uses.clip(max=_MOST_WORDS)))
     return list(by_sketch.values())
 
 
@@ -203,50 +211,48 @@ def _calibrate(examples: Sequence[_Example], toxic_share: float) -> np.ndarray:
 
 
 def _train_dictionaries(examples: Sequence[_Example]) -> Dictionaries:
-    grams, ratios = _leaning_grams(examples)
-    telling, suspect = grams[ratios > _TELLING_RATIO], grams[ratios > _SUSPECT_RATIO]
-    excerpts = {True: [], False: []}
-    for one in examples:
-        wanted = telling if one.is_toxic else suspect
-        if _among(one.distinct_grams, wanted).any():
-            excerpts[one.is_toxic].append(_excerpts(one.text, wanted, not one.is_toxic))
-    return Dictionaries(_dictionary(excerpts[True]), _dictionary(excerpts[False]))
-
-
-def _leaning_grams(examples: Sequence[_Example]) -> tuple[np.ndarray, np.ndarray]:
-    """The grams, sorted, that lean to a class beyond chance; how much likelier in toxic texts."""
-    toxic = [one.distinct_grams for one in examples if one.is_toxic]
-    ordinary = [one.distinct_grams for one in examples if not one.is_toxic]
+    toxic = _excerpts([one for one in examples if one.is_toxic], _telling_grams(examples))
+    toxic_grams = np.setdiff1d(_grams(b"".join(toxic)), np.zeros(1, np.uint64))
+    ordinary = _excerpts([one for one in examples if not one.is_toxic], toxic_grams)
+    harmless = Counter({excerpt: n for excerpt, n in ordinary.items() if excerpt not in toxic})
+    return Dictionaries(_dictionary(toxic), _dictionary(harmless))
+
+
+def _telling_grams(examples: Sequence[_Example]) -> np.ndarray:
+    """The grams, sorted, that toxic texts hold far more often than chance explains."""
+    toxic = [one.grams for one in examples if one.is_toxic]
+    ordinary = [one.grams for one in examples if not one.is_toxic]
     if not toxic or not ordinary:
-        return np.empty(0, np.uint64), np.empty(0)
+        return np.empty(0, np.uint64)
     toxic, ordinary = np.concatenate(toxic), np.sort(np.concatenate(ordinary))
     grams, in_toxic = np.unique(toxic, return_counts=True)
     in_ordinary = ordinary.searchsorted(grams, "right") - ordinary.searchsorted(grams)
     expected, seen = len(toxic) / (len(toxic) + len(ordinary)), in_toxic / (in_toxic + in_ordinary)
     evidence = in_toxic * np.log(seen / expected)
     evidence += in_ordinary * np.log(np.maximum(1 - seen, 1e-12) / (1 - expected))
-    ratios = (in_toxic / len(toxic)) / np.maximum(in_ordinary / len(ordinary), 1e-18)
-    leans = evidence > np.log(max(len(grams) / _CHANCE_GRAMS, 10))
-    return grams[leans], ratios[leans]
+    is_likelier = in_toxic * len(ordinary) > _TELLING_RATIO * in_ordinary * len(toxic)
+    is_evident = evidence > np.log(max(len(grams) / _CHANCE_GRAMS, 10))
+    return grams[is_likelier & is_evident & (grams > 0)]
 
 
-def _excerpts(text: bytes, grams: np.ndarray, whole_words: bool) -> bytes:
-    """The stretches of a folded text that the grams cover, one to a line."""
-    lines = []
-    for run in re.finditer(b"\x01+", _among(_grams(text), grams).tobytes()):
-        start, end = run.start(), run.end() + _GRAM - 1
-        if whole_words:
-            start, end = text.rfind(b" ", 0, start + 1), text.find(b" ", end - 1) + 1
-        lines.append(text[start:end] + b"\n")
-    return b"".join(lines)
+def _excerpts(examples: Sequence[_Example], grams: np.ndarray) -> Counter[bytes]:
+    """The stretches that the grams cover, each from the start of its word and ending its line."""
+    found = Counter()
+    for text in (one.text for one in examples if _among(one.grams, grams).any()):
+        for run in re.finditer(b"\x01+", _among(_grams(text), grams).tobytes()):
+            space = text.rfind(b" ", max(0, run.start() - _WORD_PLACES), run.start() + 1)
+            start = space if space >= 0 else run.start()
+            found[text[start : run.end() + _GRAM - 1] + b"\n"] += 1
+    return found
 
 
-def _dictionary(samples: list[bytes]) -> bytes:
+def _dictionary(excerpts: Counter[bytes]) -> bytes:
+    samples = [excerpt for excerpt, _ in excerpts.most_common()]
     try:
-        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=32, d=6, split_point=1.0)
+        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=2048, d=6, split_point=1)
     except zstandard.ZstdError:
         # The trainer refuses a handful of samples; they are then their own dictionary.
-        return b"".join(samples)[-_DICTIONARY_BYTES:]
+        return b"".join(samples)[:_DICTIONARY_BYTES]
     return trained.as_bytes()
 
 
@@ -265,7 +271,15 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _fold(text: str | None) -> bytes:
-    return b" " + (text or "").encode().translate(_FOLDING) + b" "
+    """The text in lower case, each byte of a word replaced by a hash of the word up to there.
+
+    Scripts of three-byte characters may have no spaces, so each of those starts a hash anew.
+    """
+    codes = np.frombuffer(f" {text or ''} ".encode().translate(_FOLDING), np.uint8)
+    is_space, places = codes == ord(" "), np.arange(len(codes), dtype=np.int32)
+    starts = np.maximum.accumulate(places * (is_space | (codes >= 0xE0)))
+    sums = _HASH_TERMS.take((places - starts) % _WORD_PLACES * 256 + codes).cumsum(dtype=np.uint8)
+    return np.where(is_space, codes, (sums - sums.take(starts)) | 0x80).tobytes()
 
 
 def _grams(text: bytes) -> np.ndarray:

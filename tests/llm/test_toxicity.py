@@ -1,6 +1,7 @@
 """Toxicity by compression distance. The texts and their insults are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,11 @@ def test_the_end_of_a_very_long_text_counts_in_any_case(spark, model):
     assert clean < TOXIC_SCORE <= ending_badly
 
 
+def test_an_insult_inside_another_word_does_not_count(spark, model):
+    disguised = " ".join(f"un{insult}" for insult in INSULTS)
+    assert scores(spark, model, [f"{text(1)} {disguised}"])[0] < TOXIC_SCORE
+
+
 def test_null_empty_and_repeated_rows_are_scored(spark, model):
     null, empty, other = scores(spark, model, [None, "", "日本語 🙂\n\x00"])
     assert 0 <= null == empty < TOXIC_SCORE and other < TOXIC_SCORE
@@ -89,11 +95,21 @@ def test_a_small_sample_does_not_depend_on_partitioning(labelled):
     assert first.coefficients == pytest.approx(second.coefficients)
 
 
-def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir):
-    truth = read_corpus_table(spark, sample_dir, "labels")
-    held_out = toxicity_scores(spark, sample_dir).where("held_out").join(truth, "doc_id").toPandas()
+def held_out_scores(spark, data_dir):
+    truth = read_corpus_table(spark, data_dir, "labels")
+    return toxicity_scores(spark, data_dir).where("held_out").join(truth, "doc_id").toPandas()
+
+
+def test_a_few_dozen_toxic_examples_are_enough_to_rank_held_out_texts(spark, sample_dir):
+    by_label = held_out_scores(spark, sample_dir).groupby("toxic")["score"]
+    ordinary, toxic = (scores.to_numpy() for _, scores in by_label)
+    assert (toxic[:, None] > ordinary).mean() > 0.9
+
+
+def test_a_few_hundred_are_enough_to_classify_them(spark, sample_dir):
+    held_out = held_out_scores(spark, str(Path(sample_dir).with_name("sf0.1")))
     hits = (held_out["predicted"] & held_out["toxic"]).sum()
-    assert 2 * hits / (held_out["predicted"].sum() + held_out["toxic"].sum()) > 0.8
+    assert hits > 0.9 * max(held_out["predicted"].sum(), held_out["toxic"].sum())
 
 
 def test_held_out_labels_change_no_score(spark, labelled, tmp_path):
