@@ -162,6 +162,12 @@ def priced_fares(count, seed=1):
     return fares
 
 
+def with_unrelated_countries(fares):
+    """The fares with their countries shuffled, so that no split on those ties with distance."""
+    countries = random.Random(0).sample([row["country"] for row in fares], len(fares))
+    return [row | {"country": country} for row, country in zip(fares, countries)]
+
+
 def odd_tables():
     """All input tables by name, each with the awkward cases that its jobs have to cope with."""
     return {
