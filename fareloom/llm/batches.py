@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -23,6 +23,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch[start:end].drop_columns("text"), texts[start:end].cast(pa.string())
+            # Workers are reused, and Arrow would otherwise keep the memory that it has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
