@@ -21,7 +21,7 @@ from fareloom.sources.workspace import checkpoint
 
 _HASH_BITS = 60
 # Each round cuts the boundary bucket into 2 ** this many buckets.
-_ROUND_BITS = 12
+_ROUND_BITS = 10
 _QUOTA = ("source_key", "source_size", "target", "passes")
 
 
