@@ -44,7 +44,7 @@ def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 5,
     similarity: float = 0.8,
-    block_shingles: int = 250_000,
+    block_shingles: int = 32_000,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the least id reachable by links.
 
