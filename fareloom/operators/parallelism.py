@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-_CONCURRENT_JOBS = 6
+_CONCURRENT_JOBS = 8
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
