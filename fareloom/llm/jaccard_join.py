@@ -17,7 +17,7 @@ No step pairs up the members of a group of near copies, and none drops a possibl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -34,6 +34,7 @@ from fareloom.llm.shingles import shingle_sets
 from fareloom.operators.lookup import Measured, join_lookup, measure
 from fareloom.sources.workspace import checkpoint
 
+_BLOCK_SHINGLES = 32_000
 # The screen looks at enough hashes to see one in so many of the shingles that a link needs.
 _SCREENED_OVERLAP = 8
 # A set fills a block as if it had at least so many shingles, which bounds a block's sets too.
@@ -44,7 +45,7 @@ def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 5,
     similarity: float = 0.8,
-    block_shingles: int = 32_000,
+    block_shingles: int = _BLOCK_SHINGLES,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, and `component_id`, the least id reachable by links.
 
@@ -54,27 +55,58 @@ def near_duplicate_groups(
     null, but a null id never names a group that has another. Other columns are ignored, and no rows
     give no rows. A task searches about `block_shingles` shingles at once, or twice that at most.
     """
+    members = _members(documents, shingle_words, similarity, block_shingles)
+    named = _with_least_of_group(members, F.col("doc_id"), "left")
+    component = F.coalesce("least", "doc_id").alias("component_id")
+    return named.select("doc_id", F.col("size").alias("n_shingles"), component)
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8
+) -> DataFrame:
+    """Exactly one row, unchanged, of each group that `near_duplicate_groups` finds.
+
+    It is the one with the least `doc_id`, null last; among rows that share that id a hash of their
+    values decides. A row never goes just for sharing its id with one that does. Texts that are null
+    or have no words all stay.
+    """
+
+    def identity(text_digest: Sequence[Column | str]) -> dict[str, Column]:
+        return {name: F.xxhash64("doc_id", part) for name, part in zip(DIGEST, text_digest)}
+
+    members = _members(documents, shingle_words, similarity, _BLOCK_SHINGLES)
+    order = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", *DIGEST)
+    ranked = _with_least_of_group(members, order, "inner")
+    ranked = ranked.withColumns({"is_first": order == F.col("least"), **identity(DIGEST)})
+    counted = ranked.groupBy(*DIGEST, "is_first").count().where("NOT is_first OR count > 1")
+    surplus = measure(counted.drop("count"), repeated=F.count_if("is_first"))
+
+    keys = identity(digest(F.col("text")))
+    kept = beside(documents, surplus, "anti", **keys).select("row")
+    if surplus.statistics["repeated"]:
+        repeats = beside(documents, surplus.part(F.col("is_first"), *DIGEST), "semi", **keys)
+        one_row = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+        kept = kept.union(repeats.groupBy(*DIGEST).agg(one_row).select("row"))
+    return kept.select("row.*")
+
+
+def _members(
+    documents: DataFrame, shingle_words: int, similarity: float, block_shingles: int
+) -> DataFrame:
+    """Per row: `doc_id`, the digest of its text, its set's `size`, and its group's `node`."""
     if not 0 < similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}.")
     join = _Join(shingle_words, Fraction(similarity).limit_denominator(10**6), block_shingles)
     sketches = join.sketches(documents)
     sets = join.whole_sets(documents, _screen(sketches.where("node = row_number")))
     labels = join.components(sets)
-
-    members = relabel(sketches.select("doc_id", "size", "node"), "node", labels)
-    groups = members.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
-    named = join_lookup(members, groups.where("rows > 1").drop("rows"), ["node"], "left")
-    component = F.coalesce("least", "doc_id").alias("component_id")
-    return named.select("doc_id", F.col("size").alias("n_shingles"), component)
+    return relabel(sketches.select("doc_id", *DIGEST, "size", "node"), "node", labels)
 
 
-def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8
-) -> DataFrame:
-    """The rows, unchanged, whose `doc_id` is the least of its group of near duplicates."""
-    groups = near_duplicate_groups(documents, shingle_words, similarity)
-    surplus = measure(groups.where("doc_id != component_id").select("doc_id"))
-    return beside(documents, surplus, "anti", doc_id=F.col("doc_id")).select("row.*")
+def _with_least_of_group(members: DataFrame, value: Column, how: str) -> DataFrame:
+    """The members joined to the `least` value of their group, if that has several rows."""
+    groups = members.groupBy("node").agg(F.min(value).alias("least"), F.count("*").alias("rows"))
+    return join_lookup(members, groups.where("rows > 1").drop("rows"), ["node"], how)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fareloom.llm.components import connected_components
 from fareloom.llm.divide_skip import InvertedLists, link_similar_sets
@@ -144,10 +145,20 @@ def test_odd_rows(spark):
         *((6, 199_996, 6), (7, 199_997, 6), (None, 1, 4)),
     ]
     kept = drop_near_duplicates(rows.where("doc_id < 6"))
-    assert tuples(kept.select("doc_id")) == [(1,), (2,), (3,), (4,), (4,)]
+    assert tuples(kept.select("doc_id")) == [(1,), (2,), (3,), (4,)]
     assert kept.dtypes == rows.dtypes and keeps_clashing_columns(kept)
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, configure, settings):
+    configure(settings)
+    shared_id = [(1, "a"), (2, "a"), (2, "clean"), (3, "b"), (3, "B"), (3, "b"), (3, "B")]
+    null_id = [(None, "a"), (None, "c"), (None, "c"), (None, "d")]
+    kept = drop_near_duplicates(documents(spark, shared_id + null_id))
+    expected = [(1, "a"), (2, "clean"), (3, "b"), (None, "c"), (None, "d")]
+    assert tuples(kept.select("doc_id", F.lower("text"))) == expected
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
