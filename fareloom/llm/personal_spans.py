@@ -25,14 +25,22 @@ _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
 _CAPITALISED_RUN = re.compile(rf"{_CAPITALISED}(?:(?<=Mr|Ms|Dr)\.|(?<=Mrs)\.)?(?: {_CAPITALISED})+")
+_COUNTRY_CODE = r"(?:\+[0-9]{1,3}[ .-])?"
 
 # Per kind, a quick sign that a text is worth scanning, and the loose pattern of its candidates.
+# These also find numbers that stand side by side, which the validated patterns take for one.
 _PROPOSALS = {
-    "account": (r"[0-9]{4}", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b"),
     "identifier": (r"-[0-9]{2}-", r"\b([0-9]{3}-[0-9]{2}-[0-9]{4})\b"),
     "telephone": (
         r"[0-9]{4}",
-        r"(\(?\b[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|\b0[0-9]{2,4}[ /-][0-9]{5,8})\b",
+        rf"({_COUNTRY_CODE}\(?\b[0-9]{{3}}\)?[ .-][0-9]{{3}}[ .-][0-9]{{4}}"
+        r"|\b0[0-9]{2,4}[ /-][0-9]{5,8})\b",
+    ),
+    "account": (
+        r"[0-9]{4}",
+        # Matches may overlap, as the last group of the number before can pass for a first one.
+        r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"
+        r"|[0-9](?<![0-9]\.[0-9])[0-9]{12,18}|[0-9]{4}(?:[ -][0-9]{4}){3})\b)",
     ),
     "birthdate": (
         r"[0-9]{4}",
@@ -54,7 +62,7 @@ _PROPOSALS = {
 _FORMATS = {
     "account": r"(?:4[0-9]|5[1-5]|60|65)(?:[ -]?[0-9]){14}|3[47](?:[ -]?[0-9]){13}|[A-Z]{2}.*",
     "identifier": r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
-    "telephone": r"(?:\([2-9][0-9]{2}\) |[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}",
+    "telephone": r"\+.*|(?:\([2-9][0-9]{2}\) |[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}",
     "secret": r"(?:AKIA|ghp_|sk-|xoxb-).*|(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+]{16,}",
     "mailbox": r".*\b(?:com|org|net|edu|gov|[a-z]{2})",
 }
@@ -203,11 +211,11 @@ def _emails(text: str) -> Iterator[Span]:
 
 def _proposals(text: str) -> Iterator[Span]:
     signs = {sign: re.search(sign, text) for sign in {sign for sign, _ in _PROPOSALS.values()}}
-    if _DIGIT.search(text):
-        yield from (Span("account", *match.span()) for match in _card_like(text))
     for kind, (sign, pattern) in _PROPOSALS.items():
         if signs[sign]:
             yield from (Span(kind, *match.span(1)) for match in re.finditer(pattern, text))
+    if _DIGIT.search(text):
+        yield from (Span("account", *match.span()) for match in _card_like(text))
     yield from map(_name, _CAPITALISED_RUN.finditer(text))
 
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import time
+from itertools import product
 
 import numpy as np
 import pytest
@@ -88,6 +89,14 @@ def test_the_classifier_adds_personal_spans(model, text):
     assert [(kind, text[start:end]) for kind, start, end in model.find(text)] == [PERSONAL[text]]
 
 
+def test_numbers_side_by_side_are_all_covered(model):
+    numbers = ["+1 212 555 0142", "4000123412341234", "4000 1234 1234 1234", "192.0.2.17"]
+    for pair in product(numbers, repeat=2):
+        text = f"see {' '.join(pair)} there"
+        covered = {at for _, start, end in model.find(text) for at in range(start, end)}
+        assert {digit.start() for digit in re.finditer("[0-9]", text)} <= covered, text
+
+
 @pytest.mark.parametrize("text", CLEAN)
 def test_clean_texts_are_left_alone(model, text):
     assert model.find(text) == []
