@@ -158,20 +158,23 @@ def _sample(
     documents: DataFrame, labels: DataFrame, most_documents: int, most_bytes: int
 ) -> list[_Example]:
     """A bounded sample of each class, the toxic examples first."""
-    drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
-    toxic, ordinary = (
-        drawn.where(F.col("toxic") == label).orderBy("draw").limit(most_documents)
-        for label in (1, 0)
-    )
+
+    def first_of_each_class(rows: DataFrame, order: Column) -> DataFrame:
+        classes = (rows.where(F.col("toxic") == label) for label in (1, 0))
+        toxic, ordinary = (one.orderBy(order).limit(most_documents) for one in classes)
+        return toxic.union(ordinary)
+
     text = F.coalesce("text", F.lit(""))
     chosen = documents.select("doc_id", text.alias("text"))
-    chosen = chosen.join(F.broadcast(toxic.union(ordinary)), "doc_id")
+    chosen = chosen.join(F.broadcast(first_of_each_class(labels, F.xxhash64("doc_id"))), "doc_id")
     chosen = chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))
     chosen = checkpoint(chosen.withColumn("key", F.xxhash64(text)))
+    # Any number of texts may share a chosen id, so the bound is applied to the texts too.
+    sizes = first_of_each_class(chosen.select("key", "toxic", F.octet_length(text)), F.col("key"))
 
     # A text that no longer fits is passed over, so that a huge one cannot crowd out the others.
     room, keys = [most_bytes, most_bytes], []
-    for key, label, size in sorted(chosen.select("key", "toxic", F.octet_length(text)).collect()):
+    for key, label, size in sorted(sizes.collect()):
         if size <= min(room[label], most_bytes // 10):
             room[label] -= size
             keys.append(key)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.llm.queries import read_corpus_table, toxicity_scores
-from fareloom.llm.toxicity import TOXIC_SCORE, ToxicityModel, drop_toxic, score_toxicity
+from fareloom.llm.toxicity import TOXIC_SCORE, ToxicityModel, _sample, drop_toxic, score_toxicity
 from fareloom.operators.columns import literal_table
 from tests.llm.support import documents, keeps_clashing_columns, with_clashing_columns, words
 from tests.support import tuples
@@ -95,6 +95,11 @@ def test_a_small_sample_does_not_depend_on_partitioning(labelled):
     assert first.coefficients == pytest.approx(second.coefficients)
 
 
+def test_the_sample_stays_bounded_when_many_texts_share_an_id(spark):
+    texts = documents(spark, [(number % 2, text(number)) for number in range(200)])
+    assert len(_sample(texts, labels(spark, [(0, 0), (1, 1)]), 10, 1_000_000)) == 20
+
+
 def held_out_scores(spark, data_dir):
     truth = read_corpus_table(spark, data_dir, "labels")
     return toxicity_scores(spark, data_dir).where("held_out").join(truth, "doc_id").toPandas()
