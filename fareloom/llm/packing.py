@@ -70,7 +70,8 @@ def place_pieces(
     """
     lanes = math.ceil(document_count / (open_bins * _ROUNDS_PER_LANE)) or 1
     rounds = math.ceil(document_count / (open_bins * lanes)) or 1
-    turn = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes * rounds))
+    # With the length in the hash, texts that share an id, or have none, still go to many lanes.
+    turn = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lanes * rounds))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)

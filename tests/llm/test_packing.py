@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
@@ -92,6 +93,14 @@ def test_many_lanes_pack_tightly_and_alike_in_every_run(spark):
     assert keeps_clashing_columns(placed)
 
 
+def test_pieces_without_an_id_are_spread_over_the_lanes(spark):
+    rows = [(None, 0, 1 + number % 500) for number in range(2000)]
+    pieces = literal_table(spark, rows, "doc_id long, piece int, length long")
+    placed = place_pieces(pieces, 2000, capacity=500, open_bins=25).collect()
+    lanes = Counter(row.sequence_id >> 32 for row in placed)
+    assert len(lanes) == 10 and max(lanes.values()) < 400
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = documents(spark, [(1, "a"), (1, "a"), (None, None)])
     placed = pack_documents(rows, default_tokenizer_path()).select("doc_id", "length", "offset")
