@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept. All but the last return the columns
-of the documents table.
+of the documents table, extra ones of any name included. Texts of any length are read whole, and no
+rows give no rows.
 """
 
 from __future__ import annotations
@@ -19,27 +20,46 @@ from fareloom.sources.workspace import output_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that score as toxic."""
+    """Learn from the labelled documents, and drop all that score as toxic.
+
+    Only the text decides, so repeated rows stay or go together. A null text scores as an empty one.
+    """
     return drop_toxic(docs, ToxicityModel.train(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out three-line windows that occurred earlier, and drop documents with nothing left."""
+    """Cut out three-line windows that occurred earlier, and drop documents with nothing left.
+
+    The least `doc_id`, null first, keeps a window. Null and empty texts stay, and repeated rows get
+    the same text. `n_chars` is counted anew, and is null for a null text.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is 80% alike in five-word shingles."""
+    """Keep the first document of each group that is 80% alike in five-word shingles.
+
+    First is the least `doc_id`, null last, and a repeated row stays once. Texts that are null or
+    have no words belong to no group and all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that every source has its weight."""
+    """Leave out or repeat documents so that every source has its weight.
+
+    Null is a source like any other, and a null text has no words. Rows of a source that share a
+    `doc_id`, null included, are taken or left together.
+    """
     return production_mix(docs).apply(docs)
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of a document its token ids and its place in a 2048-token sequence."""
+    """Give each piece of a document its token ids and its place in a 2048-token sequence.
+
+    Every row is packed, whether its id is null or repeated; a null or empty text is one end token.
+    Pieces of equal length go by id. Columns other than `doc_id` and `text` are ignored.
+    """
     return pack_documents(docs, default_tokenizer_path())
 
 
