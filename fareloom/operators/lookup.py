@@ -25,6 +25,8 @@ _BYTES_PER_FIELD = 16
 _SAMPLE_ROWS_PER_TASK = 100
 # The bound on the broadcast list of hot keys. Any key beyond it has under 1/100,000 of the rows.
 _MOST_HOT_KEYS = 100_000
+# Over how many tasks the rows of one key of a stream are dealt.
+_STREAM_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,12 @@ class Measured:
         """An inner, left, semi or anti join of the rows to this table.
 
         The table is broadcast if it fits `limits.BROADCAST_BYTES`. Beyond that both sides are
-        shuffled, and unless the rows are a stream, those of hot keys are dealt over several tasks.
+        shuffled, and the rows of hot keys are dealt over several tasks.
         """
         if self.byte_count <= limits.BROADCAST_BYTES.of(rows.sparkSession):
             return rows.join(F.broadcast(self.table), list(keys), how)
         if rows.isStreaming:
-            return rows.join(self.table, list(keys), how)
+            return _salted_stream_join(rows, self.table, keys, how)
         return _salted_join(rows, self.table, keys, how)
 
 
@@ -105,6 +107,15 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return dealt.join(copied.hint("merge"), ["_hash", "_salt", *keys], how).drop("_hash", "_salt")
 
 
+def _salted_stream_join(
+    stream: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """A shuffle join in which every key is salted, since a stream's hot keys are yet to come."""
+    dealt = stream.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    return dealt.join(copied.hint("merge"), ["_salt", *keys], how).drop("_salt")
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     flat = [F.col(name) for name in columns_of_type(rows, StringType, BinaryType)]
     nested = [F.to_json(name) for name in columns_of_type(rows, ArrayType, MapType, StructType)]

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from fareloom import limits
 from fareloom.cli import jobs
 from fareloom.plans import streams
 from tests.rows import fare, odd_tables, saved_distance
@@ -50,6 +51,16 @@ def test_fares_without_a_distance_are_set_aside(spark, tmp_path):
     assert tuples(stored.select("fare_id", "outcome")) == outcomes
 
 
+def test_a_hot_airport_is_split_when_the_lookup_is_not_broadcast(spark, configure, tmp_path):
+    configure({limits.BROADCAST_BYTES.key: -1, "spark.sql.adaptive.enabled": "false"})
+    land(tmp_path, "airport_distances", [saved_distance("AAA", 1.0)])
+    for number in range(8):
+        land(tmp_path, "fares", [fare(number), fare(-1 - number, iata_code=None)])
+    stored = streams.stream_enrich_fares(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(stored, run_sql(sql_of(streams.stream_enrich_fares), tmp_path))
+    assert len(list(tmp_path.glob("out/fares_with_distance/outcome=enriched/*.parquet"))) > 1
+
+
 def test_a_job_leaves_no_query_running_and_no_setting_changed(spark, tmp_path):
     before = spark.conf.getAll
     streams.stream_distinct_fares(spark, land(tmp_path, "fares", [fare(1), fare(2)]))
