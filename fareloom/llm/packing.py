@@ -23,6 +23,8 @@ from fareloom.llm.columns import unpack
 from fareloom.llm.tokens import TextEncoder
 
 _ROUNDS_PER_LANE = 8
+# Each lane has sequence ids of its own for so many tokens.
+_LANE_TOKENS = 2**40
 
 
 def pack_documents(
@@ -73,21 +75,23 @@ def place_pieces(
     # With the length in the hash, texts that share an id, or have none, still go to many lanes.
     turn = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lanes * rounds))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the lengths go to Python. The ids wait in the JVM, which can spill them.
+    @F.arrow_udf("long")
+    def token_in_lane(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bins = OpenBins(capacity, open_bins)
-        for batch in batches:
-            placed = [bins.place(length) for length in batch["length"].to_pylist()]
-            numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            # A lane numbers its sequences from its own number times 2 ** 32.
-            sequence_ids = (batch["lane"].to_numpy() << 32) + numbers
-            yield pa.record_batch({"row": batch["row"], "id": sequence_ids, "offset": offsets})
-
-    lane = (turn % lanes).alias("lane")
-    dealt = pieces.repartitionById(lanes, lane.cast("int"))
+        for lengths in batches:
+            placed = map(bins.place, lengths.to_pylist())
+            yield pa.array([number * capacity + offset for number, offset in placed], pa.int64())
+
+    dealt = pieces.repartitionById(lanes, (turn % lanes).cast("int"))
     fed = dealt.sortWithinPartitions(turn, F.desc("length"), "doc_id", "piece")
-    packed = fed.select(F.struct("*").alias("row"), "length", lane)
-    placed = packed.mapInArrow(place, f"{packed.schema[:1].toDDL()}, id long, offset long")
-    return unpack(placed, sequence_id=F.col("id"), offset=F.col("offset"))
+    # A place depends on all pieces before it. As both terms count as nondeterministic, Spark
+    # neither drops the sort nor moves a later filter ahead of the placing.
+    lane_start = F.spark_partition_id().cast("long") * (_LANE_TOKENS // capacity * capacity)
+    token = lane_start + token_in_lane.asNondeterministic()("length")
+    placed = fed.select(F.struct("*").alias("row"), token.alias("token"))
+    sequence_id = F.call_function("div", F.col("token"), F.lit(capacity))
+    return unpack(placed, sequence_id=sequence_id, offset=F.col("token") % capacity)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

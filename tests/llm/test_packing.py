@@ -91,13 +91,15 @@ def test_many_lanes_pack_tightly_and_alike_in_every_run(spark):
     assert sequence_count(placed.collect(), 200) < 1.01 * sum(lengths) / 200
     assert tuples(placed) == tuples(place_pieces(pieces.repartition(7), 6000, 200, 128))
     assert keeps_clashing_columns(placed)
+    offsets = placed.select("doc_id", "offset")
+    assert tuples(offsets.where("doc_id < 900")) == [one for one in tuples(offsets) if one[0] < 900]
 
 
 def test_pieces_without_an_id_are_spread_over_the_lanes(spark):
     rows = [(None, 0, 1 + number % 500) for number in range(2000)]
     pieces = literal_table(spark, rows, "doc_id long, piece int, length long")
     placed = place_pieces(pieces, 2000, capacity=500, open_bins=25).collect()
-    lanes = Counter(row.sequence_id >> 32 for row in placed)
+    lanes = Counter(row.sequence_id // (2**40 // 500) for row in placed)
     assert len(lanes) == 10 and max(lanes.values()) < 400
 
 
