@@ -28,11 +28,15 @@ _LANE_TOKENS = 2**40
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    copies_apart: bool = False,
 ) -> DataFrame:
     """Tokenize, cut and place all documents; see `cut_pieces` and `place_pieces`."""
     pieces = cut_pieces(documents, tokenizer_path, capacity, end_id)
-    return place_pieces(pieces, documents.count(), capacity)
+    return place_pieces(pieces, documents.count(), capacity, copies_apart=copies_apart)
 
 
 def cut_pieces(
@@ -61,7 +65,11 @@ def cut_pieces(
 
 
 def place_pieces(
-    pieces: DataFrame, document_count: int, capacity: int = 2048, open_bins: int = 2048
+    pieces: DataFrame,
+    document_count: int,
+    capacity: int = 2048,
+    open_bins: int = 2048,
+    copies_apart: bool = False,
 ) -> DataFrame:
     """Every piece with its `sequence_id` and its gapless `offset` there.
 
@@ -69,18 +77,24 @@ def place_pieces(
     but any named like the two new ones are replaced. `document_count` sizes the lanes and need not
     be exact. Pieces of equal length go by id, so a rerun or a retried task packs alike. No pieces
     give no rows.
+
+    Copies are pieces equal in all three columns, with an id that is not null. With `copies_apart`
+    none joins the sequence of the copy before it, where a model would learn to repeat its context.
+    So two copies never meet; a third may meet the first.
     """
     lanes = math.ceil(document_count / (open_bins * _ROUNDS_PER_LANE)) or 1
     rounds = math.ceil(document_count / (open_bins * lanes)) or 1
     # With the length in the hash, texts that share an id, or have none, still go to many lanes.
-    turn = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lanes * rounds))
+    identity = F.xxhash64("doc_id", "piece", "length")
+    turn = F.pmod(identity, F.lit(lanes * rounds))
+    copy_key = F.when(F.isnotnull("doc_id") & F.lit(copies_apart), identity)
 
-    # Only the lengths go to Python. The ids wait in the JVM, which can spill them.
+    # Only lengths and keys go to Python. The ids wait in the JVM, which can spill them.
     @F.arrow_udf("long")
-    def token_in_lane(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def token_in_lane(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         bins = OpenBins(capacity, open_bins)
-        for lengths in batches:
-            placed = map(bins.place, lengths.to_pylist())
+        for lengths, keys in batches:
+            placed = map(bins.place, lengths.to_pylist(), keys.to_pylist())
             yield pa.array([number * capacity + offset for number, offset in placed], pa.int64())
 
     dealt = pieces.repartitionById(lanes, (turn % lanes).cast("int"))
@@ -88,7 +102,7 @@ def place_pieces(
     # A place depends on all pieces before it. As both terms count as nondeterministic, Spark
     # neither drops the sort nor moves a later filter ahead of the placing.
     lane_start = F.spark_partition_id().cast("long") * (_LANE_TOKENS // capacity * capacity)
-    token = lane_start + token_in_lane.asNondeterministic()("length")
+    token = lane_start + token_in_lane.asNondeterministic()("length", copy_key)
     placed = fed.select(F.struct("*").alias("row"), token.alias("token"))
     sequence_id = F.call_function("div", F.col("token"), F.lit(capacity))
     return unpack(placed, sequence_id=sequence_id, offset=F.col("token") % capacity)
@@ -111,21 +125,33 @@ class OpenBins:
         self._capacity, self._most_open = capacity, most_open
         self._free_spaces, self._bins = 0, defaultdict(list)
         self._open_count = self._bin_count = 0
+        self._last_key, self._last_free = None, 0
 
-    def place(self, length: int) -> tuple[int, int]:
-        """The number of the bin that the item fills best, or of a new one, and its offset there."""
+    def place(self, length: int, key: int | None = None) -> tuple[int, int]:
+        """The number of the bin that the item fills best, or of a new one, and its offset there.
+
+        An item with the `key` of the one before it stays out of that one's bin.
+        """
         if not 0 < length <= self._capacity:
             raise ValueError(f"A piece must have 1 to {self._capacity} tokens, not {length}.")
-        if fitting := self._free_spaces >> length:
-            free = length + _lowest_bit(fitting)
-            number = self._take(free)
+        if key is not None and key == self._last_key and self._last_free >= length:
+            set_aside = self._take(self._last_free)
+            number, free = self._take_best(length)
+            self._keep_open(set_aside, self._last_free)
         else:
-            free, number = self._capacity, self._bin_count
-            self._bin_count += 1
+            number, free = self._take_best(length)
         if free > length:
             self._keep_open(number, free - length)
+        self._last_key, self._last_free = key, free - length
         return number, self._capacity - free
 
+    def _take_best(self, length: int) -> tuple[int, int]:
+        if fitting := self._free_spaces >> length:
+            free = length + _lowest_bit(fitting)
+            return self._take(free), free
+        self._bin_count += 1
+        return self._bin_count - 1, self._capacity
+
     def _keep_open(self, number: int, free: int) -> None:
         if self._open_count == self._most_open:
             # The fullest bin closes.

@@ -95,6 +95,34 @@ def test_many_lanes_pack_tightly_and_alike_in_every_run(spark):
     assert tuples(offsets.where("doc_id < 900")) == [one for one in tuples(offsets) if one[0] < 900]
 
 
+@pytest.mark.parametrize("most_open", [1, 2, 50])
+def test_an_item_never_joins_the_copy_before_it(most_open):
+    draw, bins, filled = random.Random(4), OpenBins(100, most_open), Counter()
+    for key in range(2000):
+        length, last = draw.randint(1, 100), None
+        for _ in range(draw.randint(1, 4)):
+            number, offset = bins.place(length, key)
+            assert number != last and offset == filled[number] <= 100 - length
+            filled[number], last = offset + length, number
+
+
+def test_copies_are_kept_apart_at_hardly_any_cost(spark, configure):
+    # Batches of an odd size end between two copies.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 101})
+    draw = random.Random(5)
+    lengths = [min(200, math.ceil(draw.expovariate(1 / 60))) for _ in range(3000)]
+    rows = [(number, 0, one) for number, one in enumerate(lengths)] * 2
+    pieces = literal_table(spark, rows, "doc_id long, piece int, length long")
+    placed = place_pieces(pieces, 6000, capacity=200, open_bins=128, copies_apart=True).collect()
+    assert len({(row.doc_id, row.sequence_id) for row in placed}) == 6000
+    assert sequence_count(placed, 200) < 1.02 * 2 * sum(lengths) / 200
+
+
+def test_pieces_without_an_id_are_no_copies(spark):
+    pieces = literal_table(spark, [(None, 0, 5)] * 3, "doc_id long, piece int, length long")
+    assert sequence_count(place_pieces(pieces, 3, copies_apart=True).collect(), 2048) == 1
+
+
 def test_pieces_without_an_id_are_spread_over_the_lanes(spark):
     rows = [(None, 0, 1 + number % 500) for number in range(2000)]
     pieces = literal_table(spark, rows, "doc_id long, piece int, length long")
