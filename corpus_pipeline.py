@@ -58,9 +58,10 @@ def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Give each piece of a document its token ids and its place in a 2048-token sequence.
 
     Every row is packed, whether its id is null or repeated; a null or empty text is one end token.
-    Pieces of equal length go by id. Columns other than `doc_id` and `text` are ignored.
+    Pieces of equal length go by id, and the two copies of a document that the mix repeats go to
+    different sequences. Columns other than `doc_id` and `text` are ignored.
     """
-    return pack_documents(docs, default_tokenizer_path())
+    return pack_documents(docs, default_tokenizer_path(), copies_apart=True)
 
 
 STAGES = [
