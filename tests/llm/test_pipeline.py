@@ -62,6 +62,11 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, finished):
     assert tuples(first_pieces.select("doc_id")) == tuples(results[4].select("doc_id"))
 
 
+def test_no_sequence_holds_a_document_twice(spark, finished):
+    packed = stage(spark, finished[0], "packing")
+    assert packed.select("doc_id", "sequence_id").distinct().count() == packed.count()
+
+
 def test_a_second_run_resumes_and_agrees(spark, finished):
     folder, _ = finished
     packed = tuples(stage(spark, folder, "packing"))
