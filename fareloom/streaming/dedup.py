@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from fareloom.operators.columns import columns_of_type, map_columns
@@ -21,13 +22,15 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    # Only the keys go to Python. The other columns, which may be large, stay in the JVM.
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(*columns: pa.Array) -> pa.Array:
+        rows = np.arange(len(columns[0]))
+        numbered = pa.table([*columns, rows], names=[*keys, "_row"])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.isin(rows, firsts["_row_min"].to_numpy()))
 
     # The state compares keys bit by bit; adding zero turns -0.0 into the 0.0 that it equals.
     doubles = columns_of_type(stream.select(*keys), DoubleType)
     stream = map_columns(stream, doubles, lambda number: number + 0.0)
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return stream.where(is_first_in_batch.asNondeterministic()(*keys)).dropDuplicates(keys)

@@ -43,15 +43,17 @@ def update_table(aggregate: DataFrame, keys: Sequence[str], folder: str, name: s
     """Keep the saved table `<folder>/<name>` equal to a streaming aggregate's current rows.
 
     Each batch brings the whole new values of the keys that it touched, so writing it a second time
-    after a failure does no harm. However many batches a run has, it leaves two versions.
+    after a failure does no harm. Null is a key like any other. However many batches a run has, it
+    leaves two versions.
     """
     spark = aggregate.sparkSession
     table = SavedTable(spark, folder, name, schema=aggregate.schema)
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
         if table.exists():
-            changed = checkpoint(changed)
-            changed = changed.unionByName(table.read().join(changed, list(keys), "left_anti"))
+            stored, changed = table.read(), checkpoint(changed)
+            same_keys = [stored[key].eqNullSafe(changed[key]) for key in keys]
+            changed = changed.unionByName(stored.join(changed, same_keys, "left_anti"))
         table.replace(changed)
 
     _run_to_end(spark, aggregate.writeStream.outputMode("update").foreachBatch(merge), folder, name)

@@ -1,12 +1,16 @@
 """Streaming jobs end in the same table however their input is cut, repeated or interrupted."""
 
 import random
+import re
 
 import pytest
 
 from fareloom import limits
 from fareloom.cli import jobs
 from fareloom.plans import streams
+from fareloom.sources.tables import stream_table
+from fareloom.streaming.dedup import first_arrivals
+from fareloom.streaming.sinks import update_table
 from tests.rows import fare, odd_tables, saved_distance
 from tests.support import assert_same_rows, land, run_sql, sql_of, tuples
 
@@ -61,6 +65,24 @@ def test_a_hot_airport_is_split_when_the_lookup_is_not_broadcast(spark, configur
     assert len(list(tmp_path.glob("out/fares_with_distance/outcome=enriched/*.parquet"))) > 1
 
 
+def test_copies_are_thinned_out_by_their_keys_alone_ahead_of_the_shuffle(spark, capsys, tmp_path):
+    fares = stream_table(spark, land(tmp_path, "fares", [fare(1), fare(1), fare(2)]), "fares", 1)
+    writer = first_arrivals(fares, ["fare_id"]).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    query.explain()
+    thinning = r"(?s)Exchange .*ArrowEvalPython \[is_first_in_batch\(fare_id#\d+L\)"
+    assert re.search(thinning, capsys.readouterr().out)
+    assert query.lastProgress.sink.numOutputRows == 2
+
+
+def test_a_null_key_is_updated_like_any_other(spark, tmp_path):
+    for number in range(2):
+        land(tmp_path, "fares", [fare(number, iata_code=None)])
+    counts = stream_table(spark, str(tmp_path), "fares", 1).groupBy("iata_code").count()
+    assert tuples(update_table(counts, ["iata_code"], str(tmp_path), "counts")) == [(None, 2)]
+
+
 def test_a_job_leaves_no_query_running_and_no_setting_changed(spark, tmp_path):
     before = spark.conf.getAll
     streams.stream_distinct_fares(spark, land(tmp_path, "fares", [fare(1), fare(2)]))
