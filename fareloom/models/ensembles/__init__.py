@@ -1,4 +1,11 @@
-"""Ensembles of MLlib's regression trees: random forest, gradient boosting and AdaBoost.R2.
+"""Ensembles of regression trees: random forest, gradient boosting and AdaBoost.R2.
 
 Every split of every tree is chosen from statistics that Spark sums over all training rows.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that runs in tasks travels with them, so executors need no copy of this library.
+cloudpickle.register_pickle_by_value(sys.modules["fareloom"])
