@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.batches import list_array, offsets_of, text_slices
+from fareloom.llm.batches import list_array, offsets_of, text_slices, use_small_batches
 from fareloom.llm.columns import DIGEST, beside, digest
 from fareloom.llm.components import connected_components, merge_labels, relabel
 from fareloom.llm.divide_skip import link_similar_sets
@@ -135,6 +135,7 @@ class _Join:
                 names = [*rows.column_names, "size", "spare", "least_hashes"]
                 yield pa.record_batch(rows.columns + added, names)
 
+        use_small_batches(documents.sparkSession)
         texts = documents.select("doc_id", *digest(F.col("text")), "text")
         kept = texts.drop("text").schema.toDDL()
         rows = texts.mapInArrow(sketch, f"{kept}, size long, spare long, least_hashes array<long>")

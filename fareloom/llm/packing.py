@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.batches import offsets_of, text_slices
+from fareloom.llm.batches import offsets_of, text_slices, use_small_batches
 from fareloom.llm.columns import unpack
 from fareloom.llm.tokens import TextEncoder
 
@@ -49,6 +49,7 @@ def cut_pieces(
     only its first piece is shorter than that. A null or empty text is just `end_id`. Every input
     row is tokenized, whether its id is null or repeated; other columns are ignored.
     """
+    use_small_batches(documents.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from fareloom.llm.batches import list_array, offsets_of
 
-# How many bytes of distinct words a task remembers before it starts afresh.
-_REMEMBERED_BYTES = 16 * 1024 * 1024
+# How many bytes of distinct words a task remembers. Looking them up takes several times as many.
+_REMEMBERED_BYTES = 2 * 1024 * 1024
 _WORDS_PER_CALL = 256
 
 
@@ -34,20 +34,24 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.empty(0, np.int64)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts start and end."""
         if not self._is_wordwise:
             encoded = [self._ids(text.as_py()) for text in texts]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-        if self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        while self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget_rare_words()
         words, first_words = _cut_into_words(texts)
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
         self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[known:])])
+        uses = np.bincount(numbered.indices[known:], minlength=len(self._words))
+        uses[:known] += self._uses
+        self._uses = uses
         ids = self._word_ids.take(numbered.indices[known:])
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
 
@@ -68,8 +72,11 @@ class TextEncoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+    def _forget_rare_words(self) -> None:
+        """Halve every word's count of uses, and drop the words that have none left."""
+        is_kept = self._uses > 1
+        self._words, self._word_ids = self._words.filter(is_kept), self._word_ids.filter(is_kept)
+        self._uses = self._uses[is_kept] // 2
 
 
 def _is_wordwise(definition: dict) -> bool:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.functions import constant
+from fareloom.llm.batches import use_small_batches
 from fareloom.llm.logistic import fit_logistic, sigmoid
 from fareloom.sources.workspace import checkpoint
 
@@ -137,6 +138,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the score of a text without evidence; equal texts get equal scores.
     """
+    use_small_batches(documents.sparkSession)
     return documents.withColumn("score", model.score(F.col("text")))
 
 
@@ -144,6 +146,7 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, toxic_score: float = TOXIC_SCORE
 ) -> DataFrame:
     """The rows, unchanged, whose text scores below `toxic_score`."""
+    use_small_batches(documents.sparkSession)
     return documents.where(model.score(F.col("text")) < toxic_score)
 
 

@@ -49,6 +49,17 @@ def test_word_by_word_ids_are_those_of_whole_texts(name):
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+def test_an_encoder_stays_small_and_exact_however_many_words_it_meets(ids_of):
+    encoder = TextEncoder(Path(default_tokenizer_path()).read_text("utf-8"))
+    before = pa.total_allocated_bytes()
+    for start in range(0, 80_000, 4000):
+        rare = (f"{number}{'information' * 9}" for number in range(start, start + 4000))
+        text = " and the ".join(rare)
+        ids = encoder.encode(pa.array([text]))[0].tolist()
+        assert pa.total_allocated_bytes() - before < 8_000_000
+    assert [*ids, 0] == ids_of(text)
+
+
 @pytest.mark.parametrize("most_open", [1, 3, 50])
 def test_the_bitset_chooses_as_a_search_of_all_open_bins_would(most_open):
     draw, bins, free_spaces = random.Random(2), OpenBins(100, most_open), []
